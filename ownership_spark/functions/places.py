@@ -1,242 +1,328 @@
 """Country, jurisdiction, nationality and registry-scheme resolution.
 
-The ISO 3166-1 country list comes from the JVM's locale data (alpha-2,
-alpha-3 and an everyday English name), with ISO short names overriding the
-everyday names where they differ.  Each resolver works on the *distinct*
-texts of a column: the exact rules are an equi-join against small broadcast
-dimension tables, and only the texts that miss them go through the fuzzy
-theta join.  Callers join the small result back to their rows and let
-adaptive execution decide whether that join is broadcast.
+Every rule is an equi-join against a small, fixed dimension table whose size
+does not depend on the data: the ISO 3166 lists shipped with the package, the
+alias, demonym and scheme vocabularies, and the keys of the fuzzy country
+rule.  The fuzzy rule is precomputed too: the texts it can match are country
+or subdivision names and substrings of four or more characters of country
+names, so its answers form a table of about 20 thousand keys, each resolved
+once with the tie-break rule.  Resolving a column is therefore one or two
+broadcast hash joins inside the scan's stage: no shuffle, no second pass
+over the data.
+
+Nationality text holds several values per cell, so it is resolved over the
+distinct texts (few, whatever the data size) and joined back, broadcast when
+a count shows the lookup is small.
 """
 
 from __future__ import annotations
 
+import csv
 import unicodedata
+from dataclasses import dataclass
+from functools import lru_cache
+from importlib import resources
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ownership_spark.functions.local import local_table
+from ownership_spark.functions.sizing import broadcast_if_small
 from ownership_spark.functions.text import clean, strip
-from ownership_spark.functions.vocab import (
-    COUNTRY_ALIASES,
-    DEMONYMS,
-    ISO_SHORT_NAMES,
-    REGISTRY_SCHEMES,
-    SUBDIVISIONS,
-)
+from ownership_spark.functions.vocab import COUNTRY_ALIASES, DEMONYMS, REGISTRY_SCHEMES
 
-_COUNTRY_ROWS: list[tuple[str, str, str, str]] | None = None
+
+@dataclass(frozen=True)
+class Country:
+    alpha2: str
+    alpha3: str
+    name: str
+    official_name: str
+    common_name: str
+
+
+def _data_rows(name: str) -> list[dict[str, str]]:
+    with resources.files("ownership_spark.functions").joinpath("data", name).open(encoding="utf-8") as f:
+        return list(csv.DictReader(f))
+
+
+@lru_cache(maxsize=1)
+def iso_countries() -> tuple[Country, ...]:
+    """ISO 3166-1: alpha-2, alpha-3, short name, official and common names."""
+    return tuple(Country(**r) for r in _data_rows("iso_3166_1.csv"))
+
+
+@lru_cache(maxsize=1)
+def iso_subdivisions() -> tuple[tuple[str, str], ...]:
+    """ISO 3166-2 subdivision codes (``XX-YY``) and names."""
+    return tuple((r["code"], r["name"]) for r in _data_rows("iso_3166_2.csv"))
 
 
 def _accent_table() -> tuple[str, str]:
-    """Latin letters with diacritics and the plain letter they fold to."""
+    """Lower-case Latin letters with diacritics and the plain letter they fold to."""
     src, dst = [], []
     for cp in range(0xC0, 0x250):
         ch = chr(cp)
         base = unicodedata.normalize("NFKD", ch)[0]
-        if base != ch and base.isascii() and base.isalpha():
+        if ch == ch.lower() and base != ch and base.isascii() and base.isalpha():
             src.append(ch)
-            dst.append(base)
+            dst.append(base.lower())
     return "".join(src), "".join(dst)
 
 
 _ACCENTS_FROM, _ACCENTS_TO = _accent_table()
+_FOLD = str.maketrans(_ACCENTS_FROM, _ACCENTS_TO)
+
+
+def fold_text(s: str) -> str:
+    """Python twin of :func:`fold`, used to build the fuzzy keys."""
+    return s.lower().translate(_FOLD)
 
 
 def fold(c: Column) -> Column:
     """Lower-cased text with Latin diacritics removed."""
-    return F.translate(F.lower(c), _ACCENTS_FROM, _ACCENTS_TO.lower())
+    return F.translate(F.lower(c), _ACCENTS_FROM, _ACCENTS_TO)
+
+
+# ------------------------------------------------------------- fixed tables
+
+@lru_cache(maxsize=1)
+def exact_country_keys() -> dict[str, str]:
+    """Lower-case text -> alpha-2 by the first exact rule: alpha-2, alpha-3, alias, ISO short or official name."""
+    keys: dict[str, str] = {}
+    rules = [
+        [(c.alpha2.lower(), c.alpha2) for c in iso_countries()],
+        [(c.alpha3.lower(), c.alpha2) for c in iso_countries()],
+        list(COUNTRY_ALIASES.items()),
+        [(c.name.lower(), c.alpha2) for c in iso_countries()]
+        + [(c.official_name.lower(), c.alpha2) for c in iso_countries() if c.official_name],
+    ]
+    for rule in rules:
+        for key, code in rule:
+            keys.setdefault(key, code)
+    return keys
+
+
+@lru_cache(maxsize=1)
+def fuzzy_country_keys() -> dict[str, str]:
+    """Folded text -> alpha-2 by the fuzzy rule.
+
+    In order: equal to a country's short, official or common name; equal to
+    a subdivision name (its country); four or more characters contained in a
+    country name.  Ties go to the earliest match position, then the shortest
+    name, then the code.
+    """
+    names = sorted(
+        {(fold_text(n), c.alpha2) for c in iso_countries() for n in (c.name, c.official_name, c.common_name) if n}
+    )
+    best: dict[str, tuple] = {}
 
+    def offer(key: str, rank: tuple) -> None:
+        if key not in best or rank < best[key]:
+            best[key] = rank
 
-def country_rows(spark: SparkSession) -> list[tuple[str, str, str, str]]:
-    """``(alpha2, alpha3, iso_name, common_name)`` for every ISO 3166-1 country."""
-    global _COUNTRY_ROWS
-    if _COUNTRY_ROWS is None:
-        jvm = spark.sparkContext._jvm
-        locale = jvm.java.util.Locale
-        english = locale.ENGLISH
-        rows = []
-        for code in locale.getISOCountries():
-            loc = locale("", code)
-            common = loc.getDisplayCountry(english)
-            rows.append((code, loc.getISO3Country(), ISO_SHORT_NAMES.get(code, common), common))
-        _COUNTRY_ROWS = sorted(rows)
-    return _COUNTRY_ROWS
+    for name, code in names:
+        offer(name, (1, 0, len(name), code))
+    for sub_code, sub_name in iso_subdivisions():
+        key = fold_text(sub_name)
+        offer(key, (2, 0, len(key), sub_code.split("-", 1)[0]))
+    for name, code in names:
+        for i in range(len(name)):
+            for j in range(i + 4, len(name) + 1):
+                offer(name[i:j], (3, i, len(name), code))
+    return {k: r[3] for k, r in best.items()}
 
 
-def countries(spark: SparkSession) -> DataFrame:
-    return local_table(spark, country_rows(spark), "alpha2 string, alpha3 string, name string, common_name string")
+class PlaceTables:
+    """The fixed dimension tables of one session, built once and reused by every job."""
 
+    _by_session: dict[int, "PlaceTables"] = {}
 
-def subdivisions(spark: SparkSession) -> DataFrame:
-    return local_table(spark, sorted(SUBDIVISIONS.items()), "sub_code string, sub_name string").withColumn("country", F.substring_index("sub_code", "-", 1))
+    def __init__(self, spark: SparkSession):
+        names = {c.alpha2: c.name for c in iso_countries()}
+        self.countries = local_table(
+            spark, sorted(names.items()), "alpha2 string, country_name string"
+        )
+        self.subdivisions = local_table(spark, list(iso_subdivisions()), "sub_code string, sub_name string")
+        self.exact = local_table(
+            spark, sorted((k, c, names[c]) for k, c in exact_country_keys().items()),
+            "exact_key string, exact_code string, exact_name string",
+        )
+        self.fuzzy = local_table(
+            spark, sorted((k, c, names[c]) for k, c in fuzzy_country_keys().items()),
+            "fuzzy_key string, fuzzy_code string, fuzzy_name string",
+        )
+        self.demonyms = local_table(
+            spark, sorted((k, c, names[c]) for k, c in DEMONYMS.items() if c in names),
+            "demonym string, demonym_code string, demonym_name string",
+        )
+        self.schemes = local_table(
+            spark, sorted((k, s, n) for k, (s, n) in REGISTRY_SCHEMES.items()),
+            "scheme_key string, scheme string, scheme_name string",
+        )
 
+    @classmethod
+    def of(cls, spark: SparkSession) -> "PlaceTables":
+        key = id(spark)
+        if key not in cls._by_session:
+            cls._by_session[key] = cls(spark)
+        return cls._by_session[key]
 
-def schemes(spark: SparkSession) -> DataFrame:
-    rows = [(k, s, n) for k, (s, n) in sorted(REGISTRY_SCHEMES.items())]
-    return local_table(spark, rows, "scheme_jurisdiction string, scheme string, scheme_name string")
 
+# ------------------------------------------------------------- countries
 
-def country_keys(spark: SparkSession) -> DataFrame:
-    """One row per lower-case key with the code and name its first matching exact rule gives.
+def with_country(spark: SparkSession, df: DataFrame, column: str, code_col: str, name_col: str) -> DataFrame:
+    """Adds the ISO alpha-2 code and short name of a free-text country column.
 
-    Rules in order: alpha-2 code, alpha-3 code, alias, ISO short name.
-    """
-    rows = country_rows(spark)
-    names = {a2: name for a2, _, name, _ in rows}
-    keys: dict[str, tuple[int, str]] = {}
-
-    def add(key: str, rank: int, code: str) -> None:
-        if key not in keys or keys[key][0] > rank:
-            keys[key] = (rank, code)
-
-    for a2, a3, name, _ in rows:
-        add(a2.lower(), 1, a2)
-        add(a3.lower(), 2, a2)
-        add(name.lower(), 4, a2)
-    for alias, code in COUNTRY_ALIASES.items():
-        add(alias, 3, code)
-    data = sorted((k, code, names[code]) for k, (_, code) in keys.items())
-    return local_table(spark, data, "key string, code string, name string")
-
-
-def fuzzy_match(spark: SparkSession, texts: DataFrame) -> DataFrame:
-    """Fuzzy country match for the distinct ``text`` values of ``texts``.
-
-    On accent-folded, lower-cased text: equal to a country's ISO or everyday
-    name; else equal to a subdivision name (its country); else, for four or
-    more characters, contained in a country name.  Ties go to the earliest
-    match position, then the shortest name, then the code.  Unmatched texts
-    give no row.
+    Exact rules (alpha-2, alpha-3, alias, ISO name; any case), else the fuzzy
+    rule on accent-folded text, else null.  Two broadcast joins, no shuffle.
     """
-    cdf = countries(spark)
-    names = (
-        cdf.select("alpha2", "name", F.col("name").alias("cand"))
-        .unionByName(cdf.select("alpha2", "name", F.col("common_name").alias("cand")))
-        .select("alpha2", "name", fold(F.col("cand")).alias("cand"))
-        .distinct()
-    )
-    subs = subdivisions(spark).join(cdf, F.col("country") == F.col("alpha2")).select(
-        "alpha2", "name", fold(F.col("sub_name")).alias("cand")
-    )
-    t = texts.select(F.col("text")).where(F.col("text").isNotNull()).distinct()
-    t = t.withColumn("folded", fold(F.col("text")))
-    equal_name = t.join(F.broadcast(names), F.col("folded") == F.col("cand")).select(
-        "text", "alpha2", "name", F.lit(1).alias("rule"), F.lit(0).alias("pos"), F.length("cand").alias("len")
-    )
-    equal_sub = t.join(F.broadcast(subs), F.col("folded") == F.col("cand")).select(
-        "text", "alpha2", "name", F.lit(2).alias("rule"), F.lit(0).alias("pos"), F.length("cand").alias("len")
-    )
-    contained = (
-        t.where(F.length("folded") >= 4)
-        .join(F.broadcast(names), F.instr(F.col("cand"), F.col("folded")) > 0)
-        .select(
-            "text", "alpha2", "name", F.lit(3).alias("rule"),
-            F.instr(F.col("cand"), F.col("folded")).alias("pos"), F.length("cand").alias("len"),
-        )
-    )
-    cands = equal_name.unionByName(equal_sub).unionByName(contained)
-    best = cands.groupBy("text").agg(
-        F.min(F.struct("rule", "pos", "len", "alpha2", "name")).alias("b")
-    )
-    return best.select("text", F.col("b.alpha2").alias("code"), F.col("b.name").alias("name"))
+    pt = PlaceTables.of(spark)
+    k = f"__{code_col}_text"
+    df = df.withColumn(k, clean(F.col(column)))
+    df = df.join(F.broadcast(pt.exact), F.lower(F.col(k)) == F.col("exact_key"), "left")
+    df = df.join(F.broadcast(pt.fuzzy), fold(F.col(k)) == F.col("fuzzy_key"), "left")
+    return df.withColumn(code_col, F.coalesce("exact_code", "fuzzy_code")).withColumn(
+        name_col, F.coalesce("exact_name", "fuzzy_name")
+    ).drop(k, "exact_key", "exact_code", "exact_name", "fuzzy_key", "fuzzy_code", "fuzzy_name")
 
 
-def resolve_country_texts(spark: SparkSession, texts: DataFrame) -> DataFrame:
-    """``text -> code, name`` for the distinct stripped ``text`` values (exact rules, then fuzzy)."""
-    t = texts.select("text").where(F.col("text").isNotNull()).distinct()
-    exact = t.join(F.broadcast(country_keys(spark)), F.lower(F.col("text")) == F.col("key"), "left")
-    hit = exact.where(F.col("code").isNotNull()).select("text", "code", "name")
-    miss = exact.where(F.col("code").isNull()).select("text")
-    return hit.unionByName(fuzzy_match(spark, miss))
+def with_fuzzy_country(spark: SparkSession, df: DataFrame, column: str, code_col: str, name_col: str) -> DataFrame:
+    """Adds the fuzzy-rule match alone (null when the rule finds nothing)."""
+    pt = PlaceTables.of(spark)
+    df = df.join(F.broadcast(pt.fuzzy), fold(clean(F.col(column))) == F.col("fuzzy_key"), "left")
+    return df.withColumnRenamed("fuzzy_code", code_col).withColumnRenamed("fuzzy_name", name_col).drop("fuzzy_key")
 
 
-def attach_country(
-    spark: SparkSession, df: DataFrame, column: str, code_col: str, name_col: str, lookup: DataFrame | None = None
-) -> DataFrame:
-    """Adds the resolved country code and name of a free-text country column."""
-    key = f"__{column}_key"
-    df = df.withColumn(key, clean(F.col(column)))
-    if lookup is None:
-        lookup = resolve_country_texts(spark, df.select(F.col(key).alias("text")))
-    lk = lookup.select(
-        F.col("text").alias(key), F.col("code").alias(code_col), F.col("name").alias(name_col)
-    )
-    return df.join(lk, key, "left").drop(key)
+def with_exact_country(spark: SparkSession, df: DataFrame, column: str, code_col: str) -> DataFrame:
+    """Adds the exact-rule match alone (null when no exact rule applies)."""
+    pt = PlaceTables.of(spark)
+    df = df.join(F.broadcast(pt.exact.select("exact_key", "exact_code")), F.lower(clean(F.col(column))) == F.col("exact_key"), "left")
+    return df.withColumnRenamed("exact_code", code_col).drop("exact_key")
+
+
+# ------------------------------------------------------------- jurisdictions
 
+def with_jurisdiction(
+    spark: SparkSession, df: DataFrame, column: str, code_col: str, name_col: str, parent_col: str | None = None
+) -> DataFrame:
+    """Adds the ISO code and name of a register jurisdiction code, and optionally its parent country code.
 
-def resolve_jurisdiction_codes(spark: SparkSession, codes: DataFrame) -> DataFrame:
-    """``jurisdiction_code -> code, name, parent`` for distinct raw jurisdiction codes."""
-    raw = codes.select("jurisdiction_code").distinct()
-    j = raw.withColumn("_s", F.lower(clean(F.col("jurisdiction_code"))))
-    j = j.withColumn("_prefix", F.upper(F.substring_index("_s", "_", 1)))
-    j = j.withColumn(
-        "_suffix", F.when(F.instr("_s", "_") > 0, F.upper(F.expr("substring(_s, instr(_s, '_') + 1)")))
+    ``xx_yy`` gives ``XX-YY`` with the ISO 3166-2 name, else ``"<country> (YY)"``
+    when ``XX`` is a country, else null.  A plain code is an alpha-2 code,
+    else the fuzzy rule.  The parent is the upper-cased prefix, unvalidated.
+    """
+    pt = PlaceTables.of(spark)
+    p = f"__{code_col}"
+    s = F.lower(clean(F.col(column)))
+    df = df.withColumn(f"{p}_s", s)
+    df = df.withColumn(f"{p}_prefix", F.upper(F.substring_index(F.col(f"{p}_s"), "_", 1)))
+    df = df.withColumn(
+        f"{p}_suffix",
+        F.when(F.instr(F.col(f"{p}_s"), "_") > 0, F.upper(F.expr(f"substring({p}_s, instr({p}_s, '_') + 1)"))),
+    )
+    df = df.withColumn(f"{p}_sub", F.concat_ws("-", F.col(f"{p}_prefix"), F.col(f"{p}_suffix")))
+    df = df.join(F.broadcast(pt.countries), F.col(f"{p}_prefix") == F.col("alpha2"), "left")
+    df = df.join(
+        F.broadcast(pt.subdivisions), F.col(f"{p}_suffix").isNotNull() & (F.col(f"{p}_sub") == F.col("sub_code")), "left"
     )
-    cdf = countries(spark).select(F.col("alpha2").alias("_prefix"), F.col("name").alias("_cname"))
-    subs = subdivisions(spark).select(F.col("sub_code").alias("_sub"), "sub_name")
-    j = j.withColumn("_sub", F.concat_ws("-", "_prefix", "_suffix"))
-    j = j.join(F.broadcast(cdf), "_prefix", "left").join(F.broadcast(subs), "_sub", "left")
-    fuzzy = fuzzy_match(
-        spark, j.where(F.col("_suffix").isNull() & F.col("_cname").isNull()).select(F.col("_s").alias("text"))
-    ).select(F.col("text").alias("_s"), F.col("code").alias("_fcode"), F.col("name").alias("_fname"))
-    j = j.join(fuzzy, "_s", "left")
+    df = df.join(
+        F.broadcast(pt.fuzzy),
+        F.col(f"{p}_suffix").isNull() & F.col("alpha2").isNull() & (fold(F.col(f"{p}_s")) == F.col("fuzzy_key")),
+        "left",
+    )
+    has_suffix = F.col(f"{p}_suffix").isNotNull()
     code = (
-        F.when(F.col("_s").isNull(), None)
-        .when(F.col("_suffix").isNotNull(), F.when(F.col("sub_name").isNotNull() | F.col("_cname").isNotNull(), F.col("_sub")))
-        .when(F.col("_cname").isNotNull(), F.col("_prefix"))
-        .otherwise(F.col("_fcode"))
+        F.when(F.col(f"{p}_s").isNull() | (F.col(f"{p}_s") == ""), F.lit(None))
+        .when(has_suffix, F.when(F.col("sub_name").isNotNull() | F.col("alpha2").isNotNull(), F.col(f"{p}_sub")))
+        .when(F.col("alpha2").isNotNull(), F.col("alpha2"))
+        .otherwise(F.col("fuzzy_code"))
     )
     name = (
-        F.when(F.col("_s").isNull(), None)
+        F.when(F.col(f"{p}_s").isNull() | (F.col(f"{p}_s") == ""), F.lit(None))
         .when(
-            F.col("_suffix").isNotNull(),
-            F.coalesce(F.col("sub_name"), F.concat(F.col("_cname"), F.lit(" ("), F.col("_suffix"), F.lit(")"))),
+            has_suffix,
+            F.coalesce(
+                F.col("sub_name"),
+                F.concat(F.col("country_name"), F.lit(" ("), F.col(f"{p}_suffix"), F.lit(")")),
+            ),
         )
-        .when(F.col("_cname").isNotNull(), F.col("_cname"))
-        .otherwise(F.col("_fname"))
+        .when(F.col("alpha2").isNotNull(), F.col("country_name"))
+        .otherwise(F.col("fuzzy_name"))
+    )
+    out = df.withColumn(code_col, code.cast("string")).withColumn(name_col, name.cast("string"))
+    if parent_col:
+        out = out.withColumn(parent_col, F.nullif(F.col(f"{p}_prefix"), F.lit("")))
+    return out.drop(
+        f"{p}_s", f"{p}_prefix", f"{p}_suffix", f"{p}_sub", "alpha2", "country_name", "sub_code", "sub_name",
+        "fuzzy_key", "fuzzy_code", "fuzzy_name",
     )
-    parent = F.when(F.col("_s").isNotNull(), F.col("_prefix"))
-    return j.select("jurisdiction_code", code.alias("code"), name.alias("name"), parent.alias("parent"))
 
 
-def attach_jurisdiction(spark: SparkSession, df: DataFrame, column: str, code_col: str, name_col: str) -> DataFrame:
-    """Adds the resolved jurisdiction code and name of a register jurisdiction column."""
-    lk = resolve_jurisdiction_codes(spark, df.select(F.col(column).alias("jurisdiction_code")))
-    lk = lk.select(
-        F.col("jurisdiction_code").alias(f"__{column}_j"), F.col("code").alias(code_col), F.col("name").alias(name_col)
-    )
-    return df.join(lk, df[column].eqNullSafe(lk[f"__{column}_j"]), "left").drop(f"__{column}_j")
+# ------------------------------------------------------------- nationalities
 
+def nationality_lookup(spark: SparkSession, texts: DataFrame) -> DataFrame:
+    """``nationality -> codes, names`` for the distinct stripped texts of column ``nationality``.
 
-def resolve_nationality_texts(spark: SparkSession, texts: DataFrame) -> DataFrame:
-    """``nationality -> codes, names`` (ordered arrays) for distinct raw nationality texts."""
-    t = texts.select("nationality").where(F.col("nationality").isNotNull()).distinct()
+    Parts split on ``,``, ``;`` and ``/``, stripped and lower-cased; each part
+    resolves by demonym, else by the country rules; unresolved parts drop out;
+    order and repeats are kept.
+    """
+    pt = PlaceTables.of(spark)
+    t = texts.select(clean(F.col("nationality")).alias("nationality")).where(F.col("nationality").isNotNull()).distinct()
     parts = t.select("nationality", F.posexplode(F.split("nationality", "[,;/]")).alias("pos", "part"))
     parts = parts.withColumn("part", F.lower(strip(F.col("part")))).where(F.col("part") != "")
-    dem = local_table(spark, sorted(DEMONYMS.items()), "part string, dcode string")
-    parts = parts.join(F.broadcast(dem), "part", "left")
-    names = countries(spark).select(F.col("alpha2").alias("dcode"), F.col("name").alias("dname"))
-    parts = parts.join(F.broadcast(names), "dcode", "left")
-    fallback = resolve_country_texts(spark, parts.where(F.col("dname").isNull()).select(F.col("part").alias("text")))
-    parts = parts.join(fallback.withColumnRenamed("text", "part"), "part", "left")
+    parts = parts.join(F.broadcast(pt.demonyms), F.col("part") == F.col("demonym"), "left")
+    parts = parts.join(F.broadcast(pt.exact), F.col("part") == F.col("exact_key"), "left")
+    parts = parts.join(F.broadcast(pt.fuzzy), fold(F.col("part")) == F.col("fuzzy_key"), "left")
     parts = parts.select(
-        "nationality", "pos", F.coalesce(F.when(F.col("dname").isNotNull(), F.col("dcode")), F.col("code")).alias("c"),
-        F.coalesce("dname", "name").alias("n"),
+        "nationality",
+        "pos",
+        F.coalesce("demonym_code", "exact_code", "fuzzy_code").alias("c"),
+        F.coalesce("demonym_name", "exact_name", "fuzzy_name").alias("n"),
     ).where(F.col("c").isNotNull())
     agg = parts.groupBy("nationality").agg(F.array_sort(F.collect_list(F.struct("pos", "c", "n"))).alias("l"))
-    out = t.join(agg, "nationality", "left")
-    return out.select(
+    return t.join(agg, "nationality", "left").select(
         "nationality",
         F.coalesce(F.transform("l", lambda x: x["c"]), F.array().cast("array<string>")).alias("codes"),
         F.coalesce(F.transform("l", lambda x: x["n"]), F.array().cast("array<string>")).alias("names"),
     )
 
 
-def attach_scheme(spark: SparkSession, df: DataFrame, jurisdiction_col: str) -> DataFrame:
+def nationality_parts(spark: SparkSession, df: DataFrame, column: str) -> DataFrame:
+    """One row per non-blank part of a nationality column: ``pos``, ``part`` (as given, stripped) and ``code``."""
+    pt = PlaceTables.of(spark)
+    parts = df.select("*", F.posexplode(F.split(clean(F.col(column)), "[,;/]")).alias("pos", "part_raw"))
+    parts = parts.withColumn("part_raw", strip(F.col("part_raw"))).where(F.col("part_raw") != "")
+    parts = parts.withColumn("part", F.lower(F.col("part_raw")))
+    parts = parts.join(F.broadcast(pt.demonyms.select("demonym", "demonym_code")), F.col("part") == F.col("demonym"), "left")
+    parts = parts.join(F.broadcast(pt.exact.select("exact_key", "exact_code")), F.col("part") == F.col("exact_key"), "left")
+    parts = parts.join(F.broadcast(pt.fuzzy.select("fuzzy_key", "fuzzy_code")), fold(F.col("part")) == F.col("fuzzy_key"), "left")
+    return parts.withColumn("code", F.coalesce("demonym_code", "exact_code", "fuzzy_code")).drop(
+        "demonym", "demonym_code", "exact_key", "exact_code", "fuzzy_key", "fuzzy_code"
+    )
+
+
+def with_nationalities(spark: SparkSession, df: DataFrame, column: str, lookup: DataFrame | None = None) -> DataFrame:
+    """Adds ``nationality_codes`` and ``nationality_names`` (ordered arrays, empty when nothing resolves)."""
+    if lookup is None:
+        lookup = nationality_lookup(spark, df.select(F.col(column).alias("nationality")))
+    lookup = broadcast_if_small(lookup)
+    k = f"__{column}_nat"
+    lk = lookup.select(
+        F.col("nationality").alias(k), F.col("codes").alias("nationality_codes"), F.col("names").alias("nationality_names")
+    )
+    df = df.withColumn(k, clean(F.col(column))).join(lk, k, "left").drop(k)
+    empty = F.array().cast("array<string>")
+    return df.withColumn("nationality_codes", F.coalesce("nationality_codes", empty)).withColumn(
+        "nationality_names", F.coalesce("nationality_names", empty)
+    )
+
+
+# ------------------------------------------------------------- schemes
+
+def with_scheme(spark: SparkSession, df: DataFrame, jurisdiction_col: str) -> DataFrame:
     """Adds ``scheme`` and ``scheme_name`` keyed by the whole stripped, lower-cased jurisdiction."""
-    key = f"__{jurisdiction_col}_scheme"
-    df = df.withColumn(key, F.lower(strip(F.col(jurisdiction_col))))
-    s = schemes(spark).withColumnRenamed("scheme_jurisdiction", key)
-    return df.join(F.broadcast(s), key, "left").drop(key)
+    pt = PlaceTables.of(spark)
+    df = df.join(F.broadcast(pt.schemes), F.lower(strip(F.col(jurisdiction_col))) == F.col("scheme_key"), "left")
+    return df.drop("scheme_key")

@@ -1,0 +1,23 @@
+"""Size-checked broadcasting of data-dependent lookup tables.
+
+Fixed vocabularies are broadcast unconditionally: their size is known.  A
+lookup derived from the data (such as the distinct nationality texts of an
+officers table) is small in practice but has no proven bound, so it is
+materialised once, counted, and broadcast only when the count is below a
+limit; otherwise the join stays a shuffle join, where adaptive execution can
+still split a skewed key.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest lookup, in rows, that is broadcast to every task.
+BROADCAST_ROW_LIMIT = 200_000
+
+
+def broadcast_if_small(lookup: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """``lookup`` cached and hinted for broadcast when it has at most ``max_rows`` rows."""
+    cached = lookup.cache()
+    return F.broadcast(cached) if cached.count() <= max_rows else cached

@@ -1,9 +1,10 @@
 """Unicode-aware white-space handling.
 
 Register exports carry tabs, no-break spaces and other Unicode spaces around
-values.  ``trim`` only removes ASCII spaces, so stripping uses a Unicode
-regular expression that also covers the information separators U+001C..U+001F,
-matching what a Python ``str.strip()`` removes.
+values.  ``trim`` without arguments only removes ASCII spaces, so stripping
+passes the full set of characters that Python's ``str.isspace`` accepts
+(including the information separators U+001C..U+001F) to ``trim``, which
+stays a code-generated string operation.
 """
 
 from __future__ import annotations
@@ -11,7 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_EDGE_WS = r"(?U)^[\s\x{1c}-\x{1f}]+|[\s\x{1c}-\x{1f}]+\z"
+# Every character for which Python's str.isspace() is true (29 of them).
+WHITE_SPACE = "".join(chr(c) for c in range(0x3001) if chr(c).isspace())
 _ANY_WS = r"(?U)[\s\x{1c}-\x{1f}]+"
 
 
@@ -21,7 +23,7 @@ def col_of(c: Column | str) -> Column:
 
 def strip(c: Column | str) -> Column:
     """Value without leading and trailing Unicode white space (null stays null)."""
-    return F.regexp_replace(col_of(c), _EDGE_WS, "")
+    return F.trim(col_of(c), F.lit(WHITE_SPACE))
 
 
 def clean(c: Column | str) -> Column:

@@ -51,55 +51,6 @@ COUNTRY_ALIASES = {
     "northern ireland": "GB", "great britain": "GB",
 }
 
-# ISO 3166-1 short names where they differ from the JVM's everyday English names.
-ISO_SHORT_NAMES = {
-    "AG": "Antigua and Barbuda", "BA": "Bosnia and Herzegovina", "BL": "Saint Barthélemy",
-    "BN": "Brunei Darussalam", "BO": "Bolivia, Plurinational State of",
-    "BQ": "Bonaire, Sint Eustatius and Saba", "CC": "Cocos (Keeling) Islands",
-    "CD": "Congo, The Democratic Republic of the", "CG": "Congo", "CI": "Côte d'Ivoire",
-    "CV": "Cabo Verde", "CZ": "Czechia", "FK": "Falkland Islands (Malvinas)",
-    "FM": "Micronesia, Federated States of", "GS": "South Georgia and the South Sandwich Islands",
-    "HK": "Hong Kong", "HM": "Heard Island and McDonald Islands", "IR": "Iran, Islamic Republic of",
-    "KN": "Saint Kitts and Nevis", "KP": "Korea, Democratic People's Republic of",
-    "KR": "Korea, Republic of", "LA": "Lao People's Democratic Republic", "LC": "Saint Lucia",
-    "MD": "Moldova, Republic of", "MF": "Saint Martin (French part)", "MM": "Myanmar", "MO": "Macao",
-    "PM": "Saint Pierre and Miquelon", "PN": "Pitcairn", "PS": "Palestine, State of",
-    "RU": "Russian Federation", "SH": "Saint Helena, Ascension and Tristan da Cunha",
-    "SJ": "Svalbard and Jan Mayen", "ST": "Sao Tome and Principe", "SX": "Sint Maarten (Dutch part)",
-    "SY": "Syrian Arab Republic", "TC": "Turks and Caicos Islands", "TR": "Türkiye",
-    "TT": "Trinidad and Tobago", "TW": "Taiwan, Province of China",
-    "TZ": "Tanzania, United Republic of", "UM": "United States Minor Outlying Islands",
-    "VA": "Holy See (Vatican City State)", "VC": "Saint Vincent and the Grenadines",
-    "VE": "Venezuela, Bolivarian Republic of", "VG": "Virgin Islands, British",
-    "VI": "Virgin Islands, U.S.", "VN": "Viet Nam", "WF": "Wallis and Futuna",
-    "XK": "Kosovo",
-}
-
-# ISO 3166-2 subdivisions known by name: US states, districts and outlying areas,
-# Canadian provinces and territories, and the four nations of the United Kingdom.
-SUBDIVISIONS = {
-    "US-AL": "Alabama", "US-AK": "Alaska", "US-AZ": "Arizona", "US-AR": "Arkansas",
-    "US-CA": "California", "US-CO": "Colorado", "US-CT": "Connecticut", "US-DE": "Delaware",
-    "US-DC": "District of Columbia", "US-FL": "Florida", "US-GA": "Georgia", "US-HI": "Hawaii",
-    "US-ID": "Idaho", "US-IL": "Illinois", "US-IN": "Indiana", "US-IA": "Iowa", "US-KS": "Kansas",
-    "US-KY": "Kentucky", "US-LA": "Louisiana", "US-ME": "Maine", "US-MD": "Maryland",
-    "US-MA": "Massachusetts", "US-MI": "Michigan", "US-MN": "Minnesota", "US-MS": "Mississippi",
-    "US-MO": "Missouri", "US-MT": "Montana", "US-NE": "Nebraska", "US-NV": "Nevada",
-    "US-NH": "New Hampshire", "US-NJ": "New Jersey", "US-NM": "New Mexico", "US-NY": "New York",
-    "US-NC": "North Carolina", "US-ND": "North Dakota", "US-OH": "Ohio", "US-OK": "Oklahoma",
-    "US-OR": "Oregon", "US-PA": "Pennsylvania", "US-RI": "Rhode Island", "US-SC": "South Carolina",
-    "US-SD": "South Dakota", "US-TN": "Tennessee", "US-TX": "Texas", "US-UT": "Utah",
-    "US-VT": "Vermont", "US-VA": "Virginia", "US-WA": "Washington", "US-WV": "West Virginia",
-    "US-WI": "Wisconsin", "US-WY": "Wyoming", "US-AS": "American Samoa", "US-GU": "Guam",
-    "US-MP": "Northern Mariana Islands", "US-PR": "Puerto Rico",
-    "US-UM": "United States Minor Outlying Islands", "US-VI": "Virgin Islands, U.S.",
-    "CA-AB": "Alberta", "CA-BC": "British Columbia", "CA-MB": "Manitoba", "CA-NB": "New Brunswick",
-    "CA-NL": "Newfoundland and Labrador", "CA-NS": "Nova Scotia", "CA-NT": "Northwest Territories",
-    "CA-NU": "Nunavut", "CA-ON": "Ontario", "CA-PE": "Prince Edward Island", "CA-QC": "Quebec",
-    "CA-SK": "Saskatchewan", "CA-YT": "Yukon",
-    "GB-ENG": "England", "GB-NIR": "Northern Ireland", "GB-SCT": "Scotland", "GB-WLS": "Wales",
-}
-
 # Register jurisdiction code -> (identifier scheme, scheme name).
 REGISTRY_SCHEMES = {
     "gb": ("GB-COH", "Companies House"),

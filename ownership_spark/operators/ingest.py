@@ -1,5 +1,11 @@
 """Raw export rows to canonical, typed tables, with rejected rows set aside.
 
+A file delivered twice repeats its rows exactly, so each canonical table
+starts with ``distinct()`` over the raw columns it reads: a hash aggregation
+with map-side reduction (rows equal in ``file_name`` and ``line_no`` are equal
+in every column, so this keeps one row per source line).  Removing copies
+first also spreads the per-value cleaning over the shuffle's partitions.
+
 Column aliases are decided from the frame's columns: dotted (``address.x``) and
 underscored (``address_x``) names are both accepted.  Every text value is
 stripped of Unicode white space and blank becomes null.
@@ -80,15 +86,48 @@ def with_reason(df: DataFrame, source: str) -> DataFrame:
 
 
 def rejected_rows(df: DataFrame, source: str) -> DataFrame:
-    """``source, file_name, line_no, reason`` for every rejected row of a copy-free raw table."""
+    """``source, file_name, line_no, reason`` for every rejected row of a raw table, copies once."""
     r = with_reason(df, source)
     return r.where(F.col("_reason").isNotNull()).select(
-        F.lit(source).alias("source"), "file_name", "line_no", F.col("_reason").alias("reason")
-    )
+        F.lit(source).alias("source"), "file_name", F.col("line_no").cast("long").alias("line_no"),
+        F.col("_reason").alias("reason"),
+    ).distinct()
+
+
+COMPANY_COLUMNS = (
+    "company_number", "jurisdiction_code", "name", "company_type", "incorporation_date", "dissolution_date",
+    "current_status", "previous_names", "branch", "home_jurisdiction_code", "home_company_number",
+    "home_jurisdiction_company_number", "retrieved_at",
+    *[f"registered_address{sep}{p}" for sep in (".", "_")
+      for p in ("street_address", "locality", "region", "postal_code", "country")],
+)
+OFFICER_COLUMNS = (
+    "id", "uid", "company_number", "jurisdiction_code", "full_name", "name", "position", "role", "first_name",
+    "last_name", "title", "start_date", "end_date", "nationality", "country_of_residence",
+    "partial_date_of_birth", "date_of_birth", "occupation", "officer_type", "type", "person_uid",
+    "current_status", "retrieved_at",
+    *[f"address{sep}{p}" for sep in (".", "_")
+      for p in ("in_full", "street_address", "locality", "region", "postal_code", "country")],
+)
+RELATIONSHIP_COLUMNS = (
+    "relationship_type", "percentage_min_share_ownership", "percentage_max_share_ownership",
+    "percentage_min_voting_rights", "percentage_max_voting_rights", "number_of_shares", "start_date",
+    "end_date", "retrieved_at", "updated_at",
+    *[f"{end}{sep}{p}" for end in ("subject", "object") for sep in (".", "_")
+      for p in ("company_number", "jurisdiction_code", "name")],
+)
+SOURCE_COLUMNS = {"companies": COMPANY_COLUMNS, "officers": OFFICER_COLUMNS, "relationships": RELATIONSHIP_COLUMNS}
+
+
+def source_rows(df: DataFrame, source: str) -> DataFrame:
+    """The columns a source's ingestion reads, one row per source line (copies removed)."""
+    names = ["file_name", "line_no", *[c for c in SOURCE_COLUMNS[source] if c in df.columns]]
+    return df.select(*[F.col(f"`{c}`") for c in names]).distinct()
 
 
 def accepted_rows(df: DataFrame, source: str) -> DataFrame:
-    r = with_reason(df, source)
+    """Copy-free source rows that pass the key checks."""
+    r = with_reason(source_rows(df, source), source)
     return r.where(F.col("_reason").isNull()).drop("_reason")
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from ownership_spark.functions.classify import SHAREHOLDING_RELATIONSHIP_TYPES, is_beneficial, with_interest_type
 from ownership_spark.functions.dates import normalize_date
-from ownership_spark.functions.places import attach_country, resolve_country_texts
+from ownership_spark.functions.places import with_country
 from ownership_spark.functions.text import clean, lower_key
 
 PLACE = "struct<code:string,name:string>"
@@ -104,14 +104,12 @@ def ownership_interests_array() -> Column:
     )
 
 
-def with_address(
-    spark: SparkSession, df: DataFrame, address_type: str, country_lookup: DataFrame | None = None
-) -> DataFrame:
+def with_address(spark: SparkSession, df: DataFrame, address_type: str) -> DataFrame:
     """Adds ``addr_text``, ``addr_post_code``, ``addr_country_code``, ``addr_country_name`` and ``addr_type``.
 
     The address exists (``addr_type`` set) when it has text or a resolved country.
     """
-    df = attach_country(spark, df, "country", "addr_country_code", "addr_country_name", country_lookup)
+    df = with_country(spark, df, "country", "addr_country_code", "addr_country_name")
     df = df.withColumn(
         "addr_text", address_text(F.col("street_address"), F.col("locality"), F.col("region"), F.col("postal_code"))
     )
@@ -130,11 +128,3 @@ def address_array(type_col: str, text_col: str, post_col: str, code_col: str, na
         place(F.col(code_col), F.col(name_col)).alias("country"),
     ).cast(ADDRESS)
     return F.when(F.col(type_col).isNotNull(), F.array(addr)).otherwise(F.array().cast(f"array<{ADDRESS}>"))
-
-
-def officer_country_lookup(spark: SparkSession, officers: DataFrame) -> DataFrame:
-    """One country lookup for both country columns of the officers table."""
-    texts = officers.select(clean(F.col("country")).alias("text")).unionByName(
-        officers.select(clean(F.col("country_of_residence")).alias("text"))
-    )
-    return resolve_country_texts(spark, texts)

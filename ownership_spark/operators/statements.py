@@ -20,7 +20,7 @@ from ownership_spark.config import PublicationConfig
 from ownership_spark.functions.classify import with_entity_type
 from ownership_spark.functions.dates import coarsen_birth_date, normalize_date
 from ownership_spark.functions.ids import company_key, corporate_officer_key, person_key, relationship_key, statement_id
-from ownership_spark.functions.places import attach_jurisdiction, attach_scheme, resolve_nationality_texts
+from ownership_spark.functions.places import with_country, with_jurisdiction, with_nationalities, with_scheme
 from ownership_spark.functions.text import clean, strip
 from ownership_spark.operators.ingest import officer_type_is_company
 from ownership_spark.operators.parts import (
@@ -30,7 +30,6 @@ from ownership_spark.operators.parts import (
     NAME,
     PLACE,
     address_array,
-    officer_country_lookup,
     officer_interest_struct,
     ownership_interests_array,
     place,
@@ -95,8 +94,8 @@ def company_rows(spark: SparkSession, companies: DataFrame, cfg: PublicationConf
     df = companies.withColumn("record_id", company_key(cfg, F.col("jurisdiction_code"), F.col("company_number")))
     df = df.withColumn("statement_id", statement_id(cfg, F.col("record_id")))
     df = with_entity_type(df, "company_type", "entity_type", "entity_subtype")
-    df = attach_jurisdiction(spark, df, "jurisdiction_code", "jurisdiction_iso", "jurisdiction_name")
-    df = attach_scheme(spark, df, "jurisdiction_code")
+    df = with_jurisdiction(spark, df, "jurisdiction_code", "jurisdiction_iso", "jurisdiction_name")
+    df = with_scheme(spark, df, "jurisdiction_code")
     df = with_address(spark, df, "registered")
     return df.select(
         "*",
@@ -141,33 +140,38 @@ def officer_rows(spark: SparkSession, officers: DataFrame, cfg: PublicationConfi
     ).otherwise(person_key(cfg, F.col("jurisdiction_code"), F.col("company_number"), F.col("id"), F.col("person_uid")))
     df = df.withColumn("company_record_id", ckey).withColumn("party_record_id", pkey)
     df = df.withColumn("appointment_record_id", relationship_key(F.col("company_record_id"), F.col("party_record_id")))
+    df = df.withColumn("appointment_statement_id", statement_id(cfg, F.col("appointment_record_id")))
     return with_officer_interest(df)
 
 
-def party_rows(spark: SparkSession, officers: DataFrame, cfg: PublicationConfig) -> DataFrame:
-    """Officer rows with the party statement's parts: address, names, nationalities, birth date."""
-    df = officer_rows(spark, officers, cfg)
-    lookup = officer_country_lookup(spark, df)
-    df = with_address(spark, df, "service", lookup)
-    from ownership_spark.functions.places import attach_country
-
-    df = attach_country(spark, df, "country_of_residence", "res_country_code", "res_country_name", lookup)
-    nat = resolve_nationality_texts(spark, df.select("nationality"))
-    df = df.join(nat, df["nationality"].eqNullSafe(nat["nationality"]), "left").drop(nat["nationality"])
-    return df.withColumn("party_statement_id", statement_id(cfg, F.col("party_record_id")))
+def party_rows(
+    spark: SparkSession, officers: DataFrame, cfg: PublicationConfig, nationality_lookup: DataFrame | None = None
+) -> DataFrame:
+    """Officer rows with the party statement's parts: address, names, nationalities, birth date.
 
-
-def person_frame(rows: DataFrame) -> DataFrame:
-    p = rows.where(F.col("branch") == "person")
+    ``nationality_lookup`` (see ``places.nationality_lookup``) may be built
+    from a cheaper source, such as one pruned column of the raw table.
+    """
+    df = officer_rows(spark, officers, cfg)
+    df = with_address(spark, df, "service")
+    df = with_country(spark, df, "country_of_residence", "res_country_code", "res_country_name")
+    df = with_nationalities(spark, df, "nationality", nationality_lookup)
+    # A person's address: the service address, else a country-only residence address.
     service = F.col("addr_type").isNotNull()
     residence = ~service & F.col("res_country_code").isNotNull()
-    p = (
-        p.withColumn("p_addr_type", F.when(service, F.lit("service")).when(residence, F.lit("residence")))
+    df = (
+        df.withColumn("p_addr_type", F.when(service, F.lit("service")).when(residence, F.lit("residence")))
         .withColumn("p_addr_text", F.when(service, F.col("addr_text")))
         .withColumn("p_addr_post", F.when(service, F.col("addr_post_code")))
         .withColumn("p_addr_code", F.when(service, F.col("addr_country_code")).otherwise(F.col("res_country_code")))
         .withColumn("p_addr_name", F.when(service, F.col("addr_country_name")).otherwise(F.col("res_country_name")))
+        .withColumn("birth_date_coarse", coarsen_birth_date(F.col("birth_date")))
     )
+    return df.withColumn("party_statement_id", statement_id(cfg, F.col("party_record_id")))
+
+
+def person_frame(rows: DataFrame) -> DataFrame:
+    p = rows.where(F.col("branch") == "person")
     names = F.when(
         F.col("full_name").isNotNull(),
         F.array(
@@ -180,14 +184,15 @@ def person_frame(rows: DataFrame) -> DataFrame:
         ),
     )
     nationalities = F.transform(
-        F.arrays_zip(F.col("codes"), F.col("names")), lambda z: F.struct(z["codes"].alias("code"), z["names"].alias("name"))
+        F.arrays_zip(F.col("nationality_codes").alias("c"), F.col("nationality_names").alias("n")),
+        lambda z: F.struct(z["c"].alias("code"), z["n"].alias("name")),
     )
     d = details(
         isComponent=F.lit(False),
         personType=F.lit("knownPerson"),
         names=names,
         nationalities=nationalities,
-        birthDate=coarsen_birth_date(F.col("birth_date")),
+        birthDate=F.col("birth_date_coarse"),
         addresses=address_array("p_addr_type", "p_addr_text", "p_addr_post", "p_addr_code", "p_addr_name"),
     )
     return frame(
@@ -225,7 +230,7 @@ def appointment_frame(rows: DataFrame, cfg: PublicationConfig) -> DataFrame:
     )
     return frame(
         rows, phase=F.lit(2), slot=F.lit(1), kind=F.lit("appointment"), record_id=F.col("appointment_record_id"),
-        record_type=F.lit("relationship"), statement_id=statement_id(cfg, F.col("appointment_record_id")),
+        record_type=F.lit("relationship"), statement_id=F.col("appointment_statement_id"),
         declaration_subject=F.col("company_record_id"), subject=F.col("company_record_id"),
         interested_party=F.col("party_record_id"), details=d, src_kind=F.lit("officer"),
         src_jur=F.col("jurisdiction_code"), src_num=F.col("company_number"),
@@ -240,6 +245,7 @@ def relationship_rows(spark: SparkSession, relationships: DataFrame, cfg: Public
         "subject_record_id", company_key(cfg, F.col("subject_jurisdiction_code"), F.col("subject_company_number"))
     ).withColumn("object_record_id", company_key(cfg, F.col("object_jurisdiction_code"), F.col("object_company_number")))
     df = df.withColumn("ownership_record_id", relationship_key(F.col("subject_record_id"), F.col("object_record_id")))
+    df = df.withColumn("ownership_statement_id", statement_id(cfg, F.col("ownership_record_id")))
     return df.withColumn("interests", ownership_interests_array())
 
 
@@ -266,8 +272,8 @@ def stub_rows(spark: SparkSession, rel_rows: DataFrame, cfg: PublicationConfig)
         ),
     )
     ends = ends.withColumn("statement_id", statement_id(cfg, F.col("record_id")))
-    ends = attach_jurisdiction(spark, ends, "jurisdiction_code", "jurisdiction_iso", "jurisdiction_name")
-    return attach_scheme(spark, ends, "jurisdiction_code")
+    ends = with_jurisdiction(spark, ends, "jurisdiction_code", "jurisdiction_iso", "jurisdiction_name")
+    return with_scheme(spark, ends, "jurisdiction_code")
 
 
 def stub_frame(stubs: DataFrame) -> DataFrame:
@@ -294,7 +300,7 @@ def ownership_frame(rel_rows: DataFrame, cfg: PublicationConfig) -> DataFrame:
     )
     return frame(
         rel_rows, phase=F.lit(3), slot=F.lit(2), kind=F.lit("ownership"), record_id=F.col("ownership_record_id"),
-        record_type=F.lit("relationship"), statement_id=statement_id(cfg, F.col("ownership_record_id")),
+        record_type=F.lit("relationship"), statement_id=F.col("ownership_statement_id"),
         declaration_subject=F.col("subject_record_id"), subject=F.col("subject_record_id"),
         interested_party=F.col("object_record_id"), details=d, src_kind=F.lit("ownership"),
         src_jur=F.col("subject_jurisdiction_code"), src_num=F.col("subject_company_number"),

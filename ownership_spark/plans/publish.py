@@ -1,21 +1,24 @@
 """Bulk publication: companies, officers and relationships to one statement table.
 
-Plan shape: three scans with column pruning, one copy-removal shuffle per
-table, broadcast joins to the small place and scheme dimensions, a union of
-all statement frames, and one aggregation on ``record_id`` (with map-side
-reduction) that keeps the first entity or person per record.  Relationship
-statements never pass through that shuffle.
+Plan shape: three scans with column pruning; one copy-removal aggregation per
+table; broadcast joins to the fixed place and scheme dimensions; a union of
+the statement frames; and one aggregation on ``record_id`` (reduced map-side)
+that keeps the first entity or person per record.  Relationship statements
+(appointments and ownership) never pass through that shuffle.
+
+:class:`Publication` holds the frames of one run so that reports built on the
+same inputs (summaries, quality checks, graph jobs) share them.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-from functools import reduce
+from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ownership_spark.config import PublicationConfig
+from ownership_spark.config import FIXED_CONFIG, PublicationConfig
+from ownership_spark.functions.places import nationality_lookup
 from ownership_spark.operators import statements as st
 from ownership_spark.operators.dedup import first_seen
 from ownership_spark.operators.ingest import (
@@ -24,70 +27,168 @@ from ownership_spark.operators.ingest import (
     canonical_relationships,
     rejected_rows,
 )
-from ownership_spark.sources.tables import drop_copies, read_table
+from ownership_spark.sources.tables import EXPORT_TABLES, read_table
 
 PHASES = {1: "companies", 2: "officers", 3: "relationships"}
 
+FLAT_COLUMNS = ("statement_id", "record_id", "record_type", "declaration_subject", "subject", "interested_party")
 
-@dataclass
-class RawInputs:
-    """Copy-free raw export tables; any of them may be missing."""
 
-    companies: DataFrame | None = None
-    officers: DataFrame | None = None
-    relationships: DataFrame | None = None
-
-    @classmethod
-    def load(cls, spark: SparkSession, folder: str, tables=("companies", "officers", "relationships")) -> "RawInputs":
-        return cls(**{t: drop_copies(read_table(spark, folder, t)) for t in tables})
-
-    def rejected(self) -> DataFrame | None:
-        parts = [rejected_rows(getattr(self, t), t) for t in PHASES.values() if getattr(self, t) is not None]
-        return reduce(DataFrame.unionByName, parts) if parts else None
-
-
-@dataclass
-class Frames:
-    """Statement frames before deduplication."""
-
-    parties: DataFrame | None  # entity and person candidates
-    relationships: DataFrame | None  # appointment and ownership statements
-
-
-def _union(frames: list[DataFrame]) -> DataFrame | None:
+def union_all(frames: list[DataFrame | None]) -> DataFrame | None:
     frames = [f for f in frames if f is not None]
     return reduce(DataFrame.unionByName, frames) if frames else None
 
 
-def build_frames(spark: SparkSession, raw: RawInputs, cfg: PublicationConfig) -> Frames:
-    parties, rels = [], []
-    if raw.companies is not None:
-        rows = st.company_rows(spark, canonical_companies(raw.companies), cfg)
-        parties.append(st.company_frame(rows))
-    if raw.officers is not None:
-        prow = st.party_rows(spark, canonical_officers(raw.officers), cfg)
-        parties += [st.person_frame(prow), st.corporate_frame(prow)]
-        rels.append(st.appointment_frame(prow, cfg))
-    if raw.relationships is not None:
-        rrows = st.relationship_rows(spark, canonical_relationships(raw.relationships), cfg)
-        parties.append(st.stub_frame(st.stub_rows(spark, rrows, cfg)))
-        rels.append(st.ownership_frame(rrows, cfg))
-    return Frames(_union(parties), _union(rels))
-
-
-def publish(spark: SparkSession, raw: RawInputs, cfg: PublicationConfig) -> DataFrame:
-    """All statements: first-seen entities and persons plus every relationship statement."""
-    frames = build_frames(spark, raw, cfg)
-    kept = first_seen(frames.parties) if frames.parties is not None else None
-    return _union([kept, frames.relationships])
-
-
-def flat(statements: DataFrame) -> DataFrame:
-    """The reporting columns of a statement table."""
-    return statements.select(
-        "statement_id", "record_id", "record_type", "declaration_subject", "subject", "interested_party"
-    )
+class Publication:
+    """The statement frames of one publication run over any subset of the three export tables."""
 
+    def __init__(
+        self,
+        spark: SparkSession,
+        companies: DataFrame | None = None,
+        officers: DataFrame | None = None,
+        relationships: DataFrame | None = None,
+        cfg: PublicationConfig = FIXED_CONFIG,
+    ):
+        if companies is None and officers is None and relationships is None:
+            raise ValueError("a publication needs at least one input table")
+        self.spark = spark
+        self.cfg = cfg
+        self.raw = {"companies": companies, "officers": officers, "relationships": relationships}
 
-def bulk_publish(spark: SparkSession, folder: str, cfg: PublicationConfig) -> DataFrame:
-    return publish(spark, RawInputs.load(spark, folder), cfg)
+    @classmethod
+    def from_folder(
+        cls,
+        spark: SparkSession,
+        folder: str,
+        tables: tuple[str, ...] = EXPORT_TABLES,
+        cfg: PublicationConfig = FIXED_CONFIG,
+    ) -> "Publication":
+        return cls(spark, cfg=cfg, **{t: read_table(spark, folder, t) for t in tables})
+
+    # ---------------------------------------------------------- inputs
+
+    @cached_property
+    def rejected(self) -> DataFrame:
+        """``source, file_name, line_no, reason`` of every quarantined row."""
+        parts = [rejected_rows(df, name) for name, df in self.raw.items() if df is not None]
+        return union_all(parts)
+
+    @cached_property
+    def companies(self) -> DataFrame | None:
+        raw = self.raw["companies"]
+        return None if raw is None else canonical_companies(raw)
+
+    @cached_property
+    def officers(self) -> DataFrame | None:
+        raw = self.raw["officers"]
+        return None if raw is None else canonical_officers(raw)
+
+    @cached_property
+    def relationships(self) -> DataFrame | None:
+        raw = self.raw["relationships"]
+        return None if raw is None else canonical_relationships(raw)
+
+    # ---------------------------------------------------------- rows per source
+
+    @cached_property
+    def company_rows(self) -> DataFrame | None:
+        return None if self.companies is None else st.company_rows(self.spark, self.companies, self.cfg)
+
+    @cached_property
+    def officer_rows(self) -> DataFrame | None:
+        """Officers with keys, interest, branch and every party-statement part."""
+        if self.officers is None:
+            return None
+        nat = nationality_lookup(self.spark, self.raw["officers"].select("nationality"))
+        return st.party_rows(self.spark, self.officers, self.cfg, nat)
+
+    @cached_property
+    def relationship_rows(self) -> DataFrame | None:
+        if self.relationships is None:
+            return None
+        return st.relationship_rows(self.spark, self.relationships, self.cfg)
+
+    @cached_property
+    def stub_rows(self) -> DataFrame | None:
+        if self.relationship_rows is None:
+            return None
+        return st.stub_rows(self.spark, self.relationship_rows, self.cfg)
+
+    # ---------------------------------------------------------- statement frames
+
+    @cached_property
+    def candidates(self) -> DataFrame:
+        """Entity and person statements before first-seen deduplication."""
+        frames = []
+        if self.company_rows is not None:
+            frames.append(st.company_frame(self.company_rows))
+        if self.officer_rows is not None:
+            frames += [st.person_frame(self.officer_rows), st.corporate_frame(self.officer_rows)]
+        if self.stub_rows is not None:
+            frames.append(st.stub_frame(self.stub_rows))
+        return union_all(frames)
+
+    @cached_property
+    def edges(self) -> DataFrame | None:
+        """Appointment and ownership statements, one per accepted row, never deduplicated."""
+        frames = []
+        if self.officer_rows is not None:
+            frames.append(st.appointment_frame(self.officer_rows, self.cfg))
+        if self.relationship_rows is not None:
+            frames.append(st.ownership_frame(self.relationship_rows, self.cfg))
+        return union_all(frames)
+
+    @cached_property
+    def kept(self) -> DataFrame | None:
+        """The first entity or person statement per record id."""
+        return None if self.candidates is None else first_seen(self.candidates)
+
+    @cached_property
+    def statements(self) -> DataFrame:
+        """Every published statement in the statement-frame schema."""
+        return union_all([self.kept, self.edges])
+
+    def flat(self) -> DataFrame:
+        """The reporting columns of the published statements."""
+        return self.statements.select(*FLAT_COLUMNS)
+
+    def nested(self) -> DataFrame:
+        """``statement_id``, ``record_id``, ``record_type`` and the full BODS ``statement`` struct."""
+        return self.statements.select(
+            "statement_id", "record_id", "record_type", st.nested_statement(self.cfg).alias("statement")
+        )
+
+
+# ------------------------------------------------------------------ queries
+
+def bulk_publish(spark: SparkSession, folder: str) -> DataFrame:
+    """Companies, officers and relationships published as one set of statements.
+
+    Entities and persons are kept first-seen per record id across the three
+    inputs; every accepted officer and relationship row keeps its relationship
+    statement.
+    """
+    return Publication.from_folder(spark, folder).flat()
+
+
+def publish_companies(spark: SparkSession, folder: str) -> DataFrame:
+    """The companies table alone: one entity statement per company record, first row wins."""
+    pub = Publication.from_folder(spark, folder, ("companies",))
+    return pub.kept.select("statement_id", "record_id", F.col("details.name").alias("name"))
+
+
+def publish_officers(spark: SparkSession, folder: str) -> DataFrame:
+    """The officers table alone: deduplicated persons or corporate entities plus every appointment."""
+    pub = Publication.from_folder(spark, folder, ("officers",))
+    return pub.statements.select("statement_id", "record_id", "record_type", "subject", "interested_party")
+
+
+def publish_relationships(spark: SparkSession, folder: str) -> DataFrame:
+    """The relationships table alone: deduplicated endpoint stubs plus one ownership statement per row."""
+    pub = Publication.from_folder(spark, folder, ("relationships",))
+    return pub.statements.select(
+        "statement_id", "record_id", "record_type",
+        F.when(F.col("record_type") == "entity", F.col("details.name")).alias("name"),
+        "subject", "interested_party",
+    )

@@ -19,8 +19,13 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def drop_copies(df: DataFrame) -> DataFrame:
-    """Keeps one row per ``(file_name, line_no)``: repeated deliveries of a file count once."""
-    return df.dropDuplicates(["file_name", "line_no"])
+    """Keeps one row per source line: a repeated delivery of a file counts once.
+
+    Copies are equal in every column, so a hash ``distinct`` (map-side
+    reduced) does it; call it on the narrowest projection that keeps
+    ``file_name`` and ``line_no``.
+    """
+    return df.distinct()
 
 
 def delivery_date(file_name_col="file_name"):
