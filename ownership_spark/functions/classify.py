@@ -13,7 +13,7 @@ from itertools import chain
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ownership_spark.functions.text import lower_key, strip
+from ownership_spark.functions.text import WHITE_SPACE, strip
 
 # Legal forms (lower case) with their BODS entity type and subtype.  Every form
 # not listed under state bodies or trusts is a registered entity.
@@ -175,37 +175,45 @@ def entity_type(company_type: Column | str) -> Column:
     return F.struct(etype.alias("type"), esub.alias("subtype"))
 
 
-def position_rule(position_key: Column) -> Column:
-    """Which rule classified a lower-cased, stripped position: blank, exact, substring, pattern or default."""
-    p = position_key
-    exact = F.try_element_at(_literal_map(POSITION_TYPES), p)
-    any_sub = None
-    for key, _ in POSITION_TYPES:
-        cond = p.contains(key)
-        any_sub = cond if any_sub is None else (any_sub | cond)
-    any_pat = None
-    for pattern, _ in POSITION_PATTERNS:
-        cond = p.rlike(pattern)
-        any_pat = cond if any_pat is None else (any_pat | cond)
-    return (
-        F.when(p.isNull() | (p == ""), F.lit("blank"))
-        .when(exact.isNotNull(), F.lit("exact"))
-        .when(any_sub, F.lit("substring"))
-        .when(any_pat, F.lit("pattern"))
-        .otherwise(F.lit("default"))
-    )
+def _sql_text(v: str) -> str:
+    return "'" + v.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-def interest_type(position_key: Column) -> Column:
-    """BODS interest type of a lower-cased, stripped position: exact key, first substring key, pattern, default."""
-    p = position_key
-    exact = F.try_element_at(_literal_map(POSITION_TYPES), p)
-    out = F.when(p.isNull() | (p == ""), F.lit("unknownInterest")).when(exact.isNotNull(), exact)
+def _position_sql(p: str, with_rule: bool) -> str:
+    """SQL ``CASE`` over a stripped, lower-cased position expression ``p``.
+
+    One expression, parsed on the JVM side: the rule chain has about ninety
+    branches, which would otherwise cost one gateway call per node.
+    """
+    exact = ", ".join(f"{_sql_text(k)}, {_sql_text(v)}" for k, v in POSITION_TYPES)
+    exact_hit = f"try_element_at(map({exact}), {p})"
+    parts = [f"CASE WHEN {p} IS NULL OR {p} = '' THEN {_sql_text('blank' if with_rule else 'unknownInterest')}"]
+    parts.append(f"WHEN {exact_hit} IS NOT NULL THEN {_sql_text('exact') if with_rule else exact_hit}")
     for key, itype in POSITION_TYPES:
-        out = out.when(p.contains(key), F.lit(itype))
+        parts.append(f"WHEN contains({p}, {_sql_text(key)}) THEN {_sql_text('substring' if with_rule else itype)}")
     for pattern, itype in POSITION_PATTERNS:
-        out = out.when(p.rlike(pattern), F.lit(itype))
-    return out.otherwise(F.lit("otherInfluenceOrControl"))
+        parts.append(f"WHEN {p} RLIKE {_sql_text(pattern)} THEN {_sql_text('pattern' if with_rule else itype)}")
+    parts.append(f"ELSE {_sql_text('default' if with_rule else 'otherInfluenceOrControl')} END")
+    return " ".join(parts)
+
+
+def position_rule(position_key: Column | str) -> Column:
+    """Which rule classified a lower-cased, stripped position: blank, exact, substring, pattern or default.
+
+    ``position_key`` is a column name or SQL expression text.
+    """
+    return F.expr(_position_sql(_sql_arg(position_key), True))
+
+
+def interest_type(position_key: Column | str) -> Column:
+    """BODS interest type of a lower-cased, stripped position: exact key, first substring key, pattern, default."""
+    return F.expr(_position_sql(_sql_arg(position_key), False))
+
+
+def _sql_arg(c: Column | str) -> str:
+    if isinstance(c, str):
+        return c
+    raise TypeError("pass a column name or SQL expression text")
 
 
 def is_beneficial(itype: Column) -> Column:
@@ -218,17 +226,14 @@ def with_interest_type(df: DataFrame, position: str, out: str = "interest_type",
     The stripped, lower-cased key is its own column so that the long rule
     chain refers to it instead of repeating the cleaning expression.
     """
-    df = df.withColumn("_position_key", lower_key(F.col(position)))
-    df = df.withColumn(out, interest_type(F.col("_position_key")))
+    key = f"lower(trim(BOTH {_sql_text(WHITE_SPACE)} FROM `{position}`))"
+    cols = {out: interest_type(key)}
     if rule:
-        df = df.withColumn(rule, position_rule(F.col("_position_key")))
-    return df.drop("_position_key")
+        cols[rule] = position_rule(key)
+    return df.withColumns(cols)
 
 
 def with_entity_type(df: DataFrame, company_type: str, type_col: str, subtype_col: str) -> DataFrame:
     """Adds entity type and subtype of a legal-form column."""
-    df = df.withColumn("_form_key", strip(F.col(company_type)))
-    et = entity_type(F.col("_form_key"))
-    return df.withColumn("_et", et).select(
-        "*", F.col("_et.type").alias(type_col), F.col("_et.subtype").alias(subtype_col)
-    ).drop("_et", "_form_key")
+    et = entity_type(strip(F.col(company_type)))
+    return df.withColumns({type_col: et["type"], subtype_col: et["subtype"]})

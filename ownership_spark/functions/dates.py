@@ -18,24 +18,31 @@ _ISO_YEAR = r"^\d{4}$"
 _SLASHED = r"^(\d{1,2})/(\d{1,2})/(\d{4})$"
 _TIMESTAMP = r"^(\d{4}-\d{2}-\d{2})[T ]\d{1,2}:\d{2}(:\d{2}([.,]\d+)?)?\s?(Z|[+-]\d{2}(:?\d{2})?)?$"
 
-# Day-precision forms tried in order after the pass-through and slashed rules.
+_MONTH_WORD = r"[A-Za-z]{3,9}"
+
+# Day-precision forms tried in order after the pass-through and slashed rules,
+# each with the text shape that must hold before the (costly) parse is tried.
 DAY_FORMATS = (
-    "yyyy-M-d",
-    "yyyy/M/d",
-    "yyyyMMdd",
-    "d.M.yyyy",
-    "d-M-yyyy",
-    "d MMM yyyy",
-    "d MMMM yyyy",
-    "MMM d, yyyy",
-    "MMMM d, yyyy",
+    ("yyyy-M-d", r"^\d{4}-\d{1,2}-\d{1,2}$"),
+    ("yyyy/M/d", r"^\d{4}/\d{1,2}/\d{1,2}$"),
+    ("yyyyMMdd", r"^\d{8}$"),
+    ("d.M.yyyy", r"^\d{1,2}\.\d{1,2}\.\d{4}$"),
+    ("d-M-yyyy", r"^\d{1,2}-\d{1,2}-\d{4}$"),
+    ("d MMM yyyy", rf"^\d{{1,2}} {_MONTH_WORD} \d{{4}}$"),
+    ("d MMMM yyyy", rf"^\d{{1,2}} {_MONTH_WORD} \d{{4}}$"),
+    ("MMM d, yyyy", rf"^{_MONTH_WORD} \d{{1,2}}, \d{{4}}$"),
+    ("MMMM d, yyyy", rf"^{_MONTH_WORD} \d{{1,2}}, \d{{4}}$"),
 )
 # Month-precision forms.
-MONTH_FORMATS = ("MMM yyyy", "MMMM yyyy")
+MONTH_FORMATS = (
+    ("MMM yyyy", rf"^{_MONTH_WORD} \d{{4}}$"),
+    ("MMMM yyyy", rf"^{_MONTH_WORD} \d{{4}}$"),
+)
 
 
-def _first_date(s: Column, formats: tuple[str, ...]) -> Column:
-    return F.coalesce(*[F.try_to_date(s, f) for f in formats])
+def _first_date(s: Column, formats: tuple[tuple[str, str], ...]) -> Column:
+    """The first form whose shape matches and whose parse gives a real date."""
+    return F.coalesce(*[F.when(s.rlike(shape), F.try_to_date(s, fmt)) for fmt, shape in formats])
 
 
 def _parsed_day(s: Column) -> Column:

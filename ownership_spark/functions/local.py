@@ -1,13 +1,17 @@
-"""Small fixed tables as inline ``VALUES`` relations.
+"""Small fixed tables as local relations.
 
-An inline table is a local relation whose size Catalyst knows, so joins to it
-are broadcast without running a job to collect it first.
+A local relation is held in the plan itself and its size is known to
+Catalyst, so joins to it are broadcast without a job to collect it first.
+Rows go through Arrow when the session enables it, which is much faster
+than parsing an inline ``VALUES`` list for tables of thousands of rows.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable
 
+import pandas as pd
+
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -29,6 +33,8 @@ def local_table(spark: SparkSession, rows: Iterable[tuple], ddl: str) -> DataFra
     rows = list(rows)
     if not rows:
         return spark.createDataFrame([], ddl)
+    if spark.conf.get("spark.sql.execution.arrow.pyspark.enabled", "false") == "true":
+        return spark.createDataFrame(pd.DataFrame(rows, columns=names), ddl)
     values = ", ".join("(" + ", ".join(_literal(v) for v in r) + ")" for r in rows)
     casts = ", ".join(f"CAST({n} AS {t}) AS {n}" for n, t in fields)
     return spark.sql(f"SELECT {casts} FROM VALUES {values} AS t({', '.join(names)})")

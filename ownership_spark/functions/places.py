@@ -182,9 +182,12 @@ def with_country(spark: SparkSession, df: DataFrame, column: str, code_col: str,
     df = df.withColumn(k, clean(F.col(column)))
     df = df.join(F.broadcast(pt.exact), F.lower(F.col(k)) == F.col("exact_key"), "left")
     df = df.join(F.broadcast(pt.fuzzy), fold(F.col(k)) == F.col("fuzzy_key"), "left")
-    return df.withColumn(code_col, F.coalesce("exact_code", "fuzzy_code")).withColumn(
-        name_col, F.coalesce("exact_name", "fuzzy_name")
-    ).drop(k, "exact_key", "exact_code", "exact_name", "fuzzy_key", "fuzzy_code", "fuzzy_name")
+    keep = [c for c in df.columns if c not in {k, "exact_key", "exact_code", "exact_name", "fuzzy_key", "fuzzy_code", "fuzzy_name"}]
+    return df.select(
+        *keep,
+        F.coalesce("exact_code", "fuzzy_code").alias(code_col),
+        F.coalesce("exact_name", "fuzzy_name").alias(name_col),
+    )
 
 
 def with_fuzzy_country(spark: SparkSession, df: DataFrame, column: str, code_col: str, name_col: str) -> DataFrame:
@@ -215,13 +218,11 @@ def with_jurisdiction(
     pt = PlaceTables.of(spark)
     p = f"__{code_col}"
     s = F.lower(clean(F.col(column)))
-    df = df.withColumn(f"{p}_s", s)
-    df = df.withColumn(f"{p}_prefix", F.upper(F.substring_index(F.col(f"{p}_s"), "_", 1)))
-    df = df.withColumn(
-        f"{p}_suffix",
-        F.when(F.instr(F.col(f"{p}_s"), "_") > 0, F.upper(F.expr(f"substring({p}_s, instr({p}_s, '_') + 1)"))),
-    )
-    df = df.withColumn(f"{p}_sub", F.concat_ws("-", F.col(f"{p}_prefix"), F.col(f"{p}_suffix")))
+    prefix = F.upper(F.substring_index(s, "_", 1))
+    suffix = F.when(F.instr(s, "_") > 0, F.upper(F.substring(s, F.instr(s, "_") + 1, 1 << 20)))
+    df = df.withColumns({
+        f"{p}_s": s, f"{p}_prefix": prefix, f"{p}_suffix": suffix, f"{p}_sub": F.concat_ws("-", prefix, suffix),
+    })
     df = df.join(F.broadcast(pt.countries), F.col(f"{p}_prefix") == F.col("alpha2"), "left")
     df = df.join(
         F.broadcast(pt.subdivisions), F.col(f"{p}_suffix").isNotNull() & (F.col(f"{p}_sub") == F.col("sub_code")), "left"
@@ -232,14 +233,15 @@ def with_jurisdiction(
         "left",
     )
     has_suffix = F.col(f"{p}_suffix").isNotNull()
+    blank = F.col(f"{p}_s").isNull() | (F.col(f"{p}_s") == "")
     code = (
-        F.when(F.col(f"{p}_s").isNull() | (F.col(f"{p}_s") == ""), F.lit(None))
+        F.when(blank, F.lit(None))
         .when(has_suffix, F.when(F.col("sub_name").isNotNull() | F.col("alpha2").isNotNull(), F.col(f"{p}_sub")))
         .when(F.col("alpha2").isNotNull(), F.col("alpha2"))
         .otherwise(F.col("fuzzy_code"))
     )
     name = (
-        F.when(F.col(f"{p}_s").isNull() | (F.col(f"{p}_s") == ""), F.lit(None))
+        F.when(blank, F.lit(None))
         .when(
             has_suffix,
             F.coalesce(
@@ -250,13 +252,12 @@ def with_jurisdiction(
         .when(F.col("alpha2").isNotNull(), F.col("country_name"))
         .otherwise(F.col("fuzzy_name"))
     )
-    out = df.withColumn(code_col, code.cast("string")).withColumn(name_col, name.cast("string"))
+    helper = {f"{p}_s", f"{p}_prefix", f"{p}_suffix", f"{p}_sub", "alpha2", "country_name", "sub_code", "sub_name",
+              "fuzzy_key", "fuzzy_code", "fuzzy_name"}
+    out = [c for c in df.columns if c not in helper] + [code.cast("string").alias(code_col), name.cast("string").alias(name_col)]
     if parent_col:
-        out = out.withColumn(parent_col, F.nullif(F.col(f"{p}_prefix"), F.lit("")))
-    return out.drop(
-        f"{p}_s", f"{p}_prefix", f"{p}_suffix", f"{p}_sub", "alpha2", "country_name", "sub_code", "sub_name",
-        "fuzzy_key", "fuzzy_code", "fuzzy_name",
-    )
+        out.append(F.nullif(F.col(f"{p}_prefix"), F.lit("")).alias(parent_col))
+    return df.select(*out)
 
 
 # ------------------------------------------------------------- nationalities
@@ -325,4 +326,4 @@ def with_scheme(spark: SparkSession, df: DataFrame, jurisdiction_col: str) -> Da
     """Adds ``scheme`` and ``scheme_name`` keyed by the whole stripped, lower-cased jurisdiction."""
     pt = PlaceTables.of(spark)
     df = df.join(F.broadcast(pt.schemes), F.lower(strip(F.col(jurisdiction_col))) == F.col("scheme_key"), "left")
-    return df.drop("scheme_key")
+    return df.select([c for c in df.columns if c != "scheme_key"])

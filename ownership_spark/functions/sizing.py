@@ -5,7 +5,9 @@ lookup derived from the data (such as the distinct nationality texts of an
 officers table) is small in practice but has no proven bound, so it is
 materialised once, counted, and broadcast only when the count is below a
 limit; otherwise the join stays a shuffle join, where adaptive execution can
-still split a skewed key.
+still split a skewed key.  The lookup is counted rather than cached: it is a
+distinct over one pruned column, cheap to compute twice, and cached plans
+would make every later plan analysis compare itself against them.
 """
 
 from __future__ import annotations
@@ -18,6 +20,5 @@ BROADCAST_ROW_LIMIT = 200_000
 
 
 def broadcast_if_small(lookup: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """``lookup`` cached and hinted for broadcast when it has at most ``max_rows`` rows."""
-    cached = lookup.cache()
-    return F.broadcast(cached) if cached.count() <= max_rows else cached
+    """``lookup`` hinted for broadcast when a count shows it has at most ``max_rows`` rows."""
+    return F.broadcast(lookup) if lookup.count() <= max_rows else lookup

@@ -37,19 +37,17 @@ def address_text(street: Column, locality: Column, region: Column, postal: Colum
 def with_officer_interest(df: DataFrame) -> DataFrame:
     """Adds the appointment's single interest (``officer_interests``) as flat columns."""
     df = with_interest_type(df, "position")
-    return (
-        df.withColumn("direct_or_indirect", F.lit("direct"))
-        .withColumn("beneficial", is_beneficial(F.col("interest_type")))
-        .withColumn("start_date_iso", normalize_date(F.col("start_date")))
-        .withColumn("end_date_iso", normalize_date(F.col("end_date")))
-        .withColumn(
-            "details",
-            F.when(
-                (F.col("interest_type") == "otherInfluenceOrControl") & F.col("position").isNotNull(),
-                F.concat(F.lit("Officer position: "), F.col("position")),
-            ),
-        )
-    )
+    itype = F.col("interest_type")
+    return df.withColumns({
+        "direct_or_indirect": F.lit("direct"),
+        "beneficial": is_beneficial(itype),
+        "start_date_iso": normalize_date(F.col("start_date")),
+        "end_date_iso": normalize_date(F.col("end_date")),
+        "details": F.when(
+            (itype == "otherInfluenceOrControl") & F.col("position").isNotNull(),
+            F.concat(F.lit("Officer position: "), F.col("position")),
+        ),
+    })
 
 
 def officer_interest_struct() -> Column:
@@ -110,14 +108,12 @@ def with_address(spark: SparkSession, df: DataFrame, address_type: str) -> DataF
     The address exists (``addr_type`` set) when it has text or a resolved country.
     """
     df = with_country(spark, df, "country", "addr_country_code", "addr_country_name")
-    df = df.withColumn(
-        "addr_text", address_text(F.col("street_address"), F.col("locality"), F.col("region"), F.col("postal_code"))
-    )
-    df = df.withColumn("addr_post_code", clean(F.col("postal_code")))
-    return df.withColumn(
-        "addr_type",
-        F.when(F.col("addr_text").isNotNull() | F.col("addr_country_code").isNotNull(), F.lit(address_type)),
-    )
+    text = address_text(F.col("street_address"), F.col("locality"), F.col("region"), F.col("postal_code"))
+    return df.withColumns({
+        "addr_text": text,
+        "addr_post_code": clean(F.col("postal_code")),
+        "addr_type": F.when(text.isNotNull() | F.col("addr_country_code").isNotNull(), F.lit(address_type)),
+    })
 
 
 def address_array(type_col: str, text_col: str, post_col: str, code_col: str, name_col: str) -> Column:

@@ -91,8 +91,8 @@ def _identifier(number: Column) -> Column:
 
 def company_rows(spark: SparkSession, companies: DataFrame, cfg: PublicationConfig) -> DataFrame:
     """One flat row per canonical company row (``company_statements``)."""
-    df = companies.withColumn("record_id", company_key(cfg, F.col("jurisdiction_code"), F.col("company_number")))
-    df = df.withColumn("statement_id", statement_id(cfg, F.col("record_id")))
+    rid = company_key(cfg, F.col("jurisdiction_code"), F.col("company_number"))
+    df = companies.withColumns({"record_id": rid, "statement_id": statement_id(cfg, rid)})
     df = with_entity_type(df, "company_type", "entity_type", "entity_subtype")
     df = with_jurisdiction(spark, df, "jurisdiction_code", "jurisdiction_iso", "jurisdiction_name")
     df = with_scheme(spark, df, "jurisdiction_code")
@@ -133,14 +133,16 @@ def company_frame(rows: DataFrame) -> DataFrame:
 
 def officer_rows(spark: SparkSession, officers: DataFrame, cfg: PublicationConfig) -> DataFrame:
     """Canonical officers with branch, party and appointment keys and the appointment interest."""
-    df = officers.withColumn("branch", F.when(officer_type_is_company(F.col("officer_type")), "corporate").otherwise("person"))
+    branch = F.when(officer_type_is_company(F.col("officer_type")), "corporate").otherwise("person")
     ckey = company_key(cfg, F.col("jurisdiction_code"), F.col("company_number"))
     pkey = F.when(
-        F.col("branch") == "corporate", corporate_officer_key(cfg, F.col("jurisdiction_code"), F.col("id"))
+        branch == "corporate", corporate_officer_key(cfg, F.col("jurisdiction_code"), F.col("id"))
     ).otherwise(person_key(cfg, F.col("jurisdiction_code"), F.col("company_number"), F.col("id"), F.col("person_uid")))
-    df = df.withColumn("company_record_id", ckey).withColumn("party_record_id", pkey)
-    df = df.withColumn("appointment_record_id", relationship_key(F.col("company_record_id"), F.col("party_record_id")))
-    df = df.withColumn("appointment_statement_id", statement_id(cfg, F.col("appointment_record_id")))
+    akey = relationship_key(ckey, pkey)
+    df = officers.withColumns({
+        "branch": branch, "company_record_id": ckey, "party_record_id": pkey, "appointment_record_id": akey,
+        "appointment_statement_id": statement_id(cfg, akey),
+    })
     return with_officer_interest(df)
 
 
@@ -159,15 +161,15 @@ def party_rows(
     # A person's address: the service address, else a country-only residence address.
     service = F.col("addr_type").isNotNull()
     residence = ~service & F.col("res_country_code").isNotNull()
-    df = (
-        df.withColumn("p_addr_type", F.when(service, F.lit("service")).when(residence, F.lit("residence")))
-        .withColumn("p_addr_text", F.when(service, F.col("addr_text")))
-        .withColumn("p_addr_post", F.when(service, F.col("addr_post_code")))
-        .withColumn("p_addr_code", F.when(service, F.col("addr_country_code")).otherwise(F.col("res_country_code")))
-        .withColumn("p_addr_name", F.when(service, F.col("addr_country_name")).otherwise(F.col("res_country_name")))
-        .withColumn("birth_date_coarse", coarsen_birth_date(F.col("birth_date")))
-    )
-    return df.withColumn("party_statement_id", statement_id(cfg, F.col("party_record_id")))
+    return df.withColumns({
+        "p_addr_type": F.when(service, F.lit("service")).when(residence, F.lit("residence")),
+        "p_addr_text": F.when(service, F.col("addr_text")),
+        "p_addr_post": F.when(service, F.col("addr_post_code")),
+        "p_addr_code": F.when(service, F.col("addr_country_code")).otherwise(F.col("res_country_code")),
+        "p_addr_name": F.when(service, F.col("addr_country_name")).otherwise(F.col("res_country_name")),
+        "birth_date_coarse": coarsen_birth_date(F.col("birth_date")),
+        "party_statement_id": statement_id(cfg, F.col("party_record_id")),
+    })
 
 
 def person_frame(rows: DataFrame) -> DataFrame:
@@ -241,12 +243,13 @@ def appointment_frame(rows: DataFrame, cfg: PublicationConfig) -> DataFrame:
 
 def relationship_rows(spark: SparkSession, relationships: DataFrame, cfg: PublicationConfig) -> DataFrame:
     """Canonical relationships with subject and object keys and the ownership interests."""
-    df = relationships.withColumn(
-        "subject_record_id", company_key(cfg, F.col("subject_jurisdiction_code"), F.col("subject_company_number"))
-    ).withColumn("object_record_id", company_key(cfg, F.col("object_jurisdiction_code"), F.col("object_company_number")))
-    df = df.withColumn("ownership_record_id", relationship_key(F.col("subject_record_id"), F.col("object_record_id")))
-    df = df.withColumn("ownership_statement_id", statement_id(cfg, F.col("ownership_record_id")))
-    return df.withColumn("interests", ownership_interests_array())
+    skey = company_key(cfg, F.col("subject_jurisdiction_code"), F.col("subject_company_number"))
+    okey = company_key(cfg, F.col("object_jurisdiction_code"), F.col("object_company_number"))
+    rkey = relationship_key(skey, okey)
+    return relationships.withColumns({
+        "subject_record_id": skey, "object_record_id": okey, "ownership_record_id": rkey,
+        "ownership_statement_id": statement_id(cfg, rkey), "interests": ownership_interests_array(),
+    })
 
 
 def stub_rows(spark: SparkSession, rel_rows: DataFrame, cfg: PublicationConfig) -> DataFrame:

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from ownership_spark.operators import statements as st
 from ownership_spark.operators.dedup import first_seen_keys
-from ownership_spark.operators.prune import prune_json
 from ownership_spark.plans.publish import Publication
 
 
@@ -186,9 +185,7 @@ def stamp_provenance(spark: SparkSession, folder: str) -> DataFrame:
 
 def prune_empty(spark: SparkSession, folder: str) -> DataFrame:
     """Every published statement as JSON with nulls and empty containers removed, and how many were removed."""
-    nested = _pub(spark, folder).nested()
-    pruned = prune_json(nested, "statement")
-    return pruned.select("statement_id", "record_id", "json", "empty_paths")
+    return _pub(spark, folder).pruned.select("statement_id", "record_id", "json", "empty_paths")
 
 
 def company_interest_holders(spark: SparkSession, folder: str) -> DataFrame:

@@ -21,6 +21,7 @@ from ownership_spark.config import FIXED_CONFIG, PublicationConfig
 from ownership_spark.functions.places import nationality_lookup
 from ownership_spark.operators import statements as st
 from ownership_spark.operators.dedup import first_seen
+from ownership_spark.operators.prune import prune_json
 from ownership_spark.operators.ingest import (
     canonical_companies,
     canonical_officers,
@@ -56,6 +57,8 @@ class Publication:
         self.cfg = cfg
         self.raw = {"companies": companies, "officers": officers, "relationships": relationships}
 
+    _shared: dict[tuple, "Publication"] = {}
+
     @classmethod
     def from_folder(
         cls,
@@ -64,7 +67,15 @@ class Publication:
         tables: tuple[str, ...] = EXPORT_TABLES,
         cfg: PublicationConfig = FIXED_CONFIG,
     ) -> "Publication":
-        return cls(spark, cfg=cfg, **{t: read_table(spark, folder, t) for t in tables})
+        """The publication of the tables in ``folder``, shared by every job of the session.
+
+        DataFrames are immutable plans, so jobs over the same inputs reuse one
+        set of frames instead of rebuilding the expressions each time.
+        """
+        key = (id(spark), folder, tuple(tables), cfg)
+        if key not in cls._shared:
+            cls._shared[key] = cls(spark, cfg=cfg, **{t: read_table(spark, folder, t) for t in tables})
+        return cls._shared[key]
 
     # ---------------------------------------------------------- inputs
 
@@ -153,12 +164,21 @@ class Publication:
         """The reporting columns of the published statements."""
         return self.statements.select(*FLAT_COLUMNS)
 
-    def nested(self) -> DataFrame:
+    @cached_property
+    def nested_statements(self) -> DataFrame:
         """``statement_id``, ``record_id``, ``record_type`` and the full BODS ``statement`` struct."""
         return self.statements.select(
             "statement_id", "record_id", "record_type", st.nested_statement(self.cfg).alias("statement")
         )
 
+    def nested(self) -> DataFrame:
+        return self.nested_statements
+
+    @cached_property
+    def pruned(self) -> DataFrame:
+        """The nested statements plus ``json`` (pruned statement text) and ``empty_paths``."""
+        return prune_json(self.nested_statements, "statement")
+
 
 # ------------------------------------------------------------------ queries
 
