@@ -16,7 +16,12 @@ from ownership_spark.plans.publish import Publication
 
 
 def _pub(spark: SparkSession, folder: str, *tables: str) -> Publication:
-    return Publication.from_folder(spark, folder, tables) if tables else Publication.from_folder(spark, folder)
+    """The session's publication of ``folder``; ``tables`` names the inputs a job reads.
+
+    Per-row parts do not depend on which other tables are published, so every
+    job shares the publication of all three tables and its frames.
+    """
+    return Publication.from_folder(spark, folder)
 
 
 def officer_interests(spark: SparkSession, folder: str) -> DataFrame:

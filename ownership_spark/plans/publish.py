@@ -50,11 +50,14 @@ class Publication:
         officers: DataFrame | None = None,
         relationships: DataFrame | None = None,
         cfg: PublicationConfig = FIXED_CONFIG,
+        single_phase: bool = False,
     ):
+        """``single_phase`` orders first-seen by source order alone instead of by input table first."""
         if companies is None and officers is None and relationships is None:
             raise ValueError("a publication needs at least one input table")
         self.spark = spark
         self.cfg = cfg
+        self.single_phase = single_phase
         self.raw = {"companies": companies, "officers": officers, "relationships": relationships}
 
     _shared: dict[tuple, "Publication"] = {}
@@ -138,7 +141,8 @@ class Publication:
             frames += [st.person_frame(self.officer_rows), st.corporate_frame(self.officer_rows)]
         if self.stub_rows is not None:
             frames.append(st.stub_frame(self.stub_rows))
-        return union_all(frames)
+        out = union_all(frames)
+        return out.withColumn("phase", F.lit(1)) if self.single_phase else out
 
     @cached_property
     def edges(self) -> DataFrame | None:

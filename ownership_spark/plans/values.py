@@ -62,7 +62,7 @@ def classify_entity_types(spark: SparkSession, folder: str) -> DataFrame:
 
 def classify_positions(spark: SparkSession, folder: str) -> DataFrame:
     """Every distinct canonical officer position (null included) and its interest type."""
-    positions = Publication.from_folder(spark, folder, ("officers",)).officers.select("position").distinct()
+    positions = Publication.from_folder(spark, folder).officers.select("position").distinct()
     return with_interest_type(positions, "position").select("position", "interest_type")
 
 
@@ -118,7 +118,7 @@ def resolve_nationalities(spark: SparkSession, folder: str) -> DataFrame:
 
 def attach_identifiers(spark: SparkSession, folder: str) -> DataFrame:
     """Every distinct register key of accepted companies and relationship endpoints with its registry scheme."""
-    pub = Publication.from_folder(spark, folder, ("companies", "relationships"))
+    pub = Publication.from_folder(spark, folder)
     rel = pub.relationships
     keys = pub.companies.select("jurisdiction_code", "company_number")
     for end in ("subject", "object"):
