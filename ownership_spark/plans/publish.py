@@ -51,13 +51,16 @@ class Publication:
         relationships: DataFrame | None = None,
         cfg: PublicationConfig = FIXED_CONFIG,
         single_phase: bool = False,
+        dated: bool = False,
     ):
-        """``single_phase`` orders first-seen by source order alone instead of by input table first."""
+        """``single_phase`` orders first-seen by source order alone instead of by input table first;
+        ``dated`` puts the delivery date in ``file_name`` ahead of the input table."""
         if companies is None and officers is None and relationships is None:
             raise ValueError("a publication needs at least one input table")
         self.spark = spark
         self.cfg = cfg
         self.single_phase = single_phase
+        self.dated = dated
         self.raw = {"companies": companies, "officers": officers, "relationships": relationships}
 
     _shared: dict[tuple, "Publication"] = {}
@@ -142,7 +145,12 @@ class Publication:
         if self.stub_rows is not None:
             frames.append(st.stub_frame(self.stub_rows))
         out = union_all(frames)
-        return out.withColumn("phase", F.lit(1)) if self.single_phase else out
+        if self.single_phase:
+            return out.withColumn("phase", F.lit(1))
+        if self.dated:
+            day = F.regexp_extract(F.col("file_name"), r"(\d{8})", 1).cast("int")
+            return out.withColumn("phase", (F.coalesce(day, F.lit(0)) * 10 + F.col("phase")).cast("int"))
+        return out
 
     @cached_property
     def edges(self) -> DataFrame | None:
