@@ -1,11 +1,12 @@
-"""Session helpers: local sessions for tests and the checkpoint folder of a cluster."""
+"""Session helpers: local sessions for tests and the shared checkpoint folder of a cluster."""
 
 from __future__ import annotations
 
-import os
+import re
 import tempfile
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def local_session(cores: int | str = "*", shuffle_partitions: int = 8) -> SparkSession:
@@ -27,28 +28,37 @@ def local_session(cores: int | str = "*", shuffle_partitions: int = 8) -> SparkS
     return spark
 
 
-_LOCAL_ROOTS: dict[int, str] = {}
-
-
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder of the session.
+    """The folder that holds the session's checkpoints, shared by all executors.
 
-    A cluster names it in ``spark.checkpoint.dir``; it is read from the
-    session.  Only when it is unset (local runs and tests) is a fresh local
-    folder created and recorded in the session.
+    A folder that the session already uses stays in use.  Otherwise
+    ``spark.checkpoint.dir`` names it.  Only a session that runs in one
+    process may do without: it gets a temporary folder.  On a cluster a
+    missing setting is an error, since executors do not see the driver's disk.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None) or _LOCAL_ROOTS.get(id(spark))
-    if not root:
-        root = tempfile.mkdtemp(prefix="ownership-spark-ckpt-")
-        _LOCAL_ROOTS[id(spark)] = root
-    spark.sparkContext.setCheckpointDir(root)
-    return root
+    context = spark.sparkContext
+    if not context.getCheckpointDir():
+        folder = spark.conf.get("spark.checkpoint.dir", None)
+        if not folder:
+            if not re.fullmatch(r"local(\[.*\])?", context.master):
+                raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+            folder = tempfile.mkdtemp(prefix="ownership-spark-ckpt-")
+        context.setCheckpointDir(folder)
+    return context.getCheckpointDir()
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
-    """A fresh sub-folder of the checkpoint root for one job's output."""
-    root = checkpoint_root(spark)
-    sub = tempfile.mkdtemp(prefix=f"{name}-", dir=root) if root.startswith("/") else (
-        f"{root.rstrip('/')}/{name}-{os.getpid()}-{os.urandom(4).hex()}"
-    )
-    return sub
+    """A path below the checkpoint folder that nothing has used yet; the writer creates it."""
+    return f"{checkpoint_root(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
+
+
+def written(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written once as Parquet below the checkpoint folder and read from there.
+
+    Later plans start from the files: no step runs twice, a lost executor
+    loses nothing, and Spark knows the true size when it picks joins.
+    """
+    spark = df.sparkSession
+    path = scratch_path(spark, name)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
