@@ -121,7 +121,7 @@ def encode_documents(documents: DataFrame, tokenizer_path: str | None = None) ->
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(source.value)
-        for batch in slices(batches, "text"):
+        for batch in slices(batches, "text", vocabularies.SLICE_BYTES):
             ids, starts = encoder.encode(batch.column("text"))
             lists = pa.ListArray.from_arrays(pa.array(starts.astype(np.int32)), pa.array(ids.astype(np.int32)))
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), lists, pa.array(np.diff(starts))], ["doc_id", "ids", "n_tokens"])
@@ -141,7 +141,7 @@ def round_trip_digests(documents: DataFrame, tokenizer_path: str | None = None)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(source.value)
-        for batch in slices(batches, "text"):
+        for batch in slices(batches, "text", vocabularies.SLICE_BYTES):
             ids, starts = encoder.encode(batch.column("text"))
             ids = ids.astype("<u4", copy=False)
             each = [ids[a:b] for a, b in zip(starts[:-1], starts[1:])]

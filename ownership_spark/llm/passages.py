@@ -53,30 +53,41 @@ def _anchors(hashes: np.ndarray, first: np.ndarray) -> np.ndarray:
     return runs[first]
 
 
+def _within(values: np.ndarray, document: np.ndarray) -> np.ndarray:
+    """Hashes told apart by document."""
+    return values ^ (document.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
+
+
 def _stated_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The anchors of each document, once each."""
     for batch in slices(batches, "text"):
         words = split_words(batch.column("text"))
         first, document = _windows(words.starts)
         anchors = _anchors(words.hashes(), first)
-        new = np.append(True, (anchors[1:] != anchors[:-1]) | (document[1:] != document[:-1]))[:len(anchors)]
+        new = np.flatnonzero(np.append(True, (anchors[1:] != anchors[:-1]) | (document[1:] != document[:-1]))[:len(anchors)])
+        new = new[np.sort(np.unique(_within(anchors[new], document[new]), return_index=True)[1])]
         yield pa.RecordBatch.from_arrays([batch.column("doc_id").take(pa.array(document[new])), pa.array(anchors[new].view(np.int64))], ["doc_id", "anchor"])
 
 
+def _edge_hashes(hashes: np.ndarray, first: np.ndarray) -> np.ndarray:
+    if not len(first):
+        return np.zeros(0, np.uint64)
+    return word_sequences(hashes, np.array([0, len(hashes)]), WINDOW)[0][first]
+
+
 def _edges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The windows with a shared anchor, as edges."""
+    """The windows with a shared anchor as edges, each at its first place in the document."""
     for batch in slices(batches, "text"):
         words = split_words(batch.column("text"))
         hashes = words.hashes()
         first, document = _windows(words.starts)
-        anchors = _anchors(hashes, first)
         shared = batch.column("anchors")
         of = np.repeat(np.arange(batch.num_rows), pc.list_value_length(shared).to_numpy())
-        own = lambda values, which: values ^ (which.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
-        found = np.isin(own(anchors, document), own(shared.flatten().to_numpy().view(np.uint64), of))
+        found = np.isin(_within(_anchors(hashes, first), document), _within(shared.flatten().to_numpy().view(np.uint64), of))
         first, document = first[found], document[found]
-        edges = np.zeros(0, np.uint64)
-        if len(first):
-            edges = word_sequences(hashes, np.array([0, len(hashes)]), WINDOW)[0][first]
+        edges = _edge_hashes(hashes, first)
+        new = np.sort(np.unique(_within(edges, document), return_index=True)[1])
+        first, document, edges = first[new], document[new], edges[new]
         yield pa.RecordBatch.from_arrays(
             [batch.column("doc_id").take(pa.array(document)), pa.array((first - words.starts[document]).astype(np.int32)), pa.array(edges.view(np.int64))],
             ["doc_id", "at", "edge"],
@@ -84,15 +95,23 @@ def _edges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def covered_words(words: Words, edges: pa.Array) -> np.ndarray:
-    """Which words lie on the paths of repeated edges; an edge at -1 stands for a whole document."""
-    steps = np.zeros(len(words.codes) + 1, np.int64)
+    """Which words lie on the paths of repeated edges, wherever these stand in the document.
+
+    ``edges`` holds one place of each edge; -1 stands for a whole document.
+    """
     places = edges.flatten().to_numpy()
     document = np.repeat(np.arange(len(edges)), pc.fill_null(pc.list_value_length(edges), 0).to_numpy())
-    whole = places < 0
-    begin = words.starts[document] + np.where(whole, 0, places)
-    end = np.where(whole, np.where(words.counts[document] < WINDOW, begin, words.starts[document + 1]), begin + WINDOW)
-    np.add.at(steps, begin, 1)
-    np.add.at(steps, end, -1)
+    whole = document[places < 0]
+    whole = whole[words.counts[whole] >= WINDOW]
+    document, places = document[places >= 0], places[places >= 0]
+    first, of = _windows(words.starts)
+    searched = np.isin(of, document)
+    first, of = first[searched], of[searched]
+    hashes = words.hashes() if len(first) else None
+    repeated = _within(_edge_hashes(hashes, words.starts[document] + places), document)
+    first = first[np.isin(_within(_edge_hashes(hashes, first), of), repeated)]
+    steps = np.bincount(np.concatenate((first, words.starts[whole])), minlength=len(words.codes) + 1)
+    steps = steps - np.bincount(np.concatenate((first + WINDOW, words.starts[whole + 1])), minlength=len(words.codes) + 1)
     return np.cumsum(steps)[:-1] > 0
 
 
@@ -117,7 +136,7 @@ def remove_repeats(documents: DataFrame) -> DataFrame:
     stays whole and is nobody's source.  Rows that share a ``doc_id`` are
     taken to be equal.
     """
-    rows = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    rows = documents.select("doc_id", "text")  # as they are, so that both joins below share one exchange of the texts
     known, unknown = rows.where("doc_id is not null"), rows.where("doc_id is null")
     # Whole copies need no search: all their windows stand in the first of them.
     keys = known.where("text is not null").select("doc_id", *[F.xxhash64(F.lit(i), "text").alias(f"text{i}") for i in (1, 2)])

@@ -102,7 +102,7 @@ def count_tokens(documents: DataFrame, tokenizer_path: str | None = None, limit:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counter = _counter(source.value)
-        for batch in slices(batches, "text"):
+        for batch in slices(batches, "text", vocabularies.SLICE_BYTES):
             texts = batch.column("text")
             tokens = counter.count(texts)
             size = pc.cast(pc.fill_null(pc.binary_length(texts), 0), pa.int64())

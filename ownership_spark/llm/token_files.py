@@ -104,7 +104,7 @@ def write_token_files(documents: DataFrame, path: str, tokenizer_path: str | Non
             types = (pa.int64(), pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int64()), pa.binary())
             return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], ["part", "start", "doc_ids", "sizes", "data"])
 
-        for batch in slices(batches, "text"):
+        for batch in slices(batches, "text", vocabularies.SLICE_BYTES):
             ids, at = encoder.encode(batch.column("text"))
             ids, at = np.insert(ids, at[1:], end_id), at + np.arange(len(at))
             doc_ids = batch.column("doc_id").to_pylist()

@@ -21,6 +21,8 @@ from tokenizers import Tokenizer
 from pyspark.sql import SparkSession
 
 DEFAULT_FILE = "word_bpe_49k.json"
+# Text encoded at a time: the more there is, the more often its words repeat.
+SLICE_BYTES = 16 << 20
 
 # The normaliser and splitter of lower-case word vocabularies, as the library's files state them.
 _LOWER_CASE_WORDS = [
