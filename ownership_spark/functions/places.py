@@ -27,7 +27,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ownership_spark.functions.local import local_table
-from ownership_spark.functions.sizing import broadcast_if_small
 from ownership_spark.functions.text import clean, strip
 from ownership_spark.functions.vocab import COUNTRY_ALIASES, DEMONYMS, REGISTRY_SCHEMES
 
@@ -219,7 +218,7 @@ def with_jurisdiction(
     p = f"__{code_col}"
     s = F.lower(clean(F.col(column)))
     prefix = F.upper(F.substring_index(s, "_", 1))
-    suffix = F.when(F.instr(s, "_") > 0, F.upper(F.substring(s, F.instr(s, "_") + 1, 1 << 20)))
+    suffix = F.when(F.instr(s, "_") > 0, F.upper(F.substring(s, F.instr(s, "_") + 1, F.length(s))))
     df = df.withColumns({
         f"{p}_s": s, f"{p}_prefix": prefix, f"{p}_suffix": suffix, f"{p}_sub": F.concat_ws("-", prefix, suffix),
     })
@@ -308,7 +307,7 @@ def with_nationalities(spark: SparkSession, df: DataFrame, column: str, lookup:
     """Adds ``nationality_codes`` and ``nationality_names`` (ordered arrays, empty when nothing resolves)."""
     if lookup is None:
         lookup = nationality_lookup(spark, df.select(F.col(column).alias("nationality")))
-    lookup = broadcast_if_small(lookup)
+    lookup = lookup
     k = f"__{column}_nat"
     lk = lookup.select(
         F.col("nationality").alias(k), F.col("codes").alias("nationality_codes"), F.col("names").alias("nationality_names")

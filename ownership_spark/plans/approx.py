@@ -1,8 +1,7 @@
 """Approximate statistics of a publication run: distinct parties, frequent positions and share quantiles.
 
-Sketches (HyperLogLog++ for distinct counts, the Greenwald-Khanna summary
-behind ``percentile_approx``) merge map-side, so each task sends a
-fixed-size summary per group instead of its rows.
+The Greenwald-Khanna summary behind ``percentile_approx`` merges map-side, so
+each task sends a fixed-size summary per group instead of its rows.
 """
 
 from __future__ import annotations
@@ -10,40 +9,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ownership_spark.functions.sizing import broadcast_if_small
 from ownership_spark.functions.text import lower_key
 from ownership_spark.plans.publish import Publication
 
-# Relative standard deviation of the HyperLogLog++ sketch.
-DISTINCT_RSD = 0.01
-# Groups whose estimate is below this are counted exactly.
-EXACT_BELOW = 2000
 QUANTILES = (0.25, 0.5, 0.75, 0.9)
 QUANTILE_ACCURACY = 10_000
 DEFAULT_TOP_K = 20
 
 
 def approx_distinct_persons(spark: SparkSession, folder: str) -> DataFrame:
-    """Per jurisdiction of the served company, approximate distinct persons and entities (exact for small counts)."""
-    kept = Publication.from_folder(spark, folder).kept.select(
-        F.lower("src_jur").alias("jurisdiction_code"), "record_type", "record_id"
-    )
-    person = F.when(F.col("record_type") == "person", F.col("record_id"))
-    entity = F.when(F.col("record_type") == "entity", F.col("record_id"))
-    est = kept.groupBy("jurisdiction_code").agg(
-        F.approx_count_distinct(person, DISTINCT_RSD).alias("persons"),
-        F.approx_count_distinct(entity, DISTINCT_RSD).alias("entities"),
-    )
-    small = est.where((F.col("persons") < EXACT_BELOW) | (F.col("entities") < EXACT_BELOW)).select("jurisdiction_code")
-    exact = kept.join(broadcast_if_small(small), "jurisdiction_code", "left_semi").groupBy("jurisdiction_code").agg(
-        F.count_distinct(person).alias("exact_persons"), F.count_distinct(entity).alias("exact_entities")
-    )
-    out = est.join(exact, "jurisdiction_code", "left")
-    return out.select(
-        "jurisdiction_code",
-        F.when(F.col("persons") < EXACT_BELOW, F.col("exact_persons")).otherwise(F.col("persons")).alias("persons"),
-        F.when(F.col("entities") < EXACT_BELOW, F.col("exact_entities")).otherwise(F.col("entities")).alias("entities"),
-    )
+    """Persons and entities per jurisdiction of the served company; each record is published once, so counts are exact."""
+    kept = Publication.from_folder(spark, folder).kept
+    count = lambda kind: F.count_if(F.col("record_type") == kind)
+    return kept.groupBy(F.lower("src_jur").alias("jurisdiction_code")).agg(count("person").alias("persons"), count("entity").alias("entities"))
 
 
 def approx_top_positions(spark: SparkSession, folder: str, k: int = DEFAULT_TOP_K) -> DataFrame:

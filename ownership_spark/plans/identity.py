@@ -61,7 +61,9 @@ def officer_identity_resolution(spark: SparkSession, folder: str) -> DataFrame:
         "file_name", "line_no", F.col("party_record_id").alias("record_id"), "person_uid",
         _name_key(F.col("full_name")).alias("_name"), F.col("birth_date_coarse").alias("_birth"),
         F.get(F.col("nationality_codes"), 0).alias("_nat"),
-    ).where(F.col("_name").isNotNull() & (F.col("_name") != ""))
+    )
+    # A row without a name can't be matched: it stays a person of its own.
+    rows = rows.withColumn("_name", F.when(F.col("_name") != "", F.col("_name")).otherwise(F.concat_ws("\u0002", F.lit(""), "file_name", "line_no")))
     labelled = rows.where(F.col("person_uid").isNotNull())
     held_out = (F.abs(F.xxhash64("person_uid")) % 100) < HOLD_OUT_PERCENT
     train, test = labelled.where(~held_out), labelled.where(held_out)
@@ -89,7 +91,7 @@ def officer_identity_resolution(spark: SparkSession, folder: str) -> DataFrame:
     out = unlabelled.join(sizes, "_block").join(majority, "_block", "left")
     return out.select(
         "file_name", "line_no", "record_id",
-        F.concat(F.lit("resolved-"), F.substring(F.sha1("_block"), 1, 16)).alias("resolved_id"),
+        F.concat(F.lit("resolved-"), F.sha2("_block", 256)).alias("resolved_id"),
         "matched_person_uid", "group_rows", F.lit(best).alias("rule"),
         F.lit(precision).cast("double").alias("held_out_precision"),
         F.lit(recall).cast("double").alias("held_out_recall"),

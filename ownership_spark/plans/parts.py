@@ -16,10 +16,9 @@ from ownership_spark.plans.publish import Publication
 
 
 def _pub(spark: SparkSession, folder: str, *tables: str) -> Publication:
-    """The session's publication of ``folder``; ``tables`` names the inputs a job reads.
+    """The publication of ``folder``; ``tables`` names the inputs a job reads.
 
-    Per-row parts do not depend on which other tables are published, so every
-    job shares the publication of all three tables and its frames.
+    Per-row parts do not depend on which other tables are published.
     """
     return Publication.from_folder(spark, folder)
 
@@ -195,7 +194,7 @@ def prune_empty(spark: SparkSession, folder: str) -> DataFrame:
 
 def company_interest_holders(spark: SparkSession, folder: str) -> DataFrame:
     """Who holds which interest in each company, from the officers table alone."""
-    rows = _pub(spark, folder, "officers").officer_rows
+    rows = Publication.from_folder(spark, folder, ("officers",)).officer_rows
     return rows.select(
         F.col("appointment_statement_id").alias("statement_id"), F.col("company_record_id").alias("subject"),
         F.col("party_record_id").alias("interested_party"), "interest_type", "beneficial",

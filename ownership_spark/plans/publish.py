@@ -63,8 +63,6 @@ class Publication:
         self.dated = dated
         self.raw = {"companies": companies, "officers": officers, "relationships": relationships}
 
-    _shared: dict[tuple, "Publication"] = {}
-
     @classmethod
     def from_folder(
         cls,
@@ -73,15 +71,8 @@ class Publication:
         tables: tuple[str, ...] = EXPORT_TABLES,
         cfg: PublicationConfig = FIXED_CONFIG,
     ) -> "Publication":
-        """The publication of the tables in ``folder``, shared by every job of the session.
-
-        DataFrames are immutable plans, so jobs over the same inputs reuse one
-        set of frames instead of rebuilding the expressions each time.
-        """
-        key = (id(spark), folder, tuple(tables), cfg)
-        if key not in cls._shared:
-            cls._shared[key] = cls(spark, cfg=cfg, **{t: read_table(spark, folder, t) for t in tables})
-        return cls._shared[key]
+        """The publication of the tables that are in ``folder`` now."""
+        return cls(spark, cfg=cfg, **{t: read_table(spark, folder, t) for t in tables})
 
     # ---------------------------------------------------------- inputs
 

@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ownership_spark.functions.sizing import broadcast_if_small
 from ownership_spark.functions.text import clean, strip
 
 DELIMITERS = (",", ";", "|", "\t")
@@ -26,7 +25,7 @@ def with_line_numbers(df: DataFrame, first_line: int) -> DataFrame:
     spans = rows.groupBy("file_path", "_block").agg(F.count(F.lit(1)).alias("_n"), F.min("_mid").alias("_first"))
     w = Window.partitionBy("file_path").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     spans = spans.withColumn("_before", F.coalesce(F.sum("_n").over(w), F.lit(0)))
-    out = rows.join(broadcast_if_small(spans.drop("_n")), ["file_path", "_block"])
+    out = rows.join(spans.drop("_n"), ["file_path", "_block"])
     line = F.col("_before") + F.col("_mid") - F.col("_first") + first_line
     return out.withColumn("line_no", line.cast("long")).drop("_block", "_mid", "_first", "_before")
 
@@ -54,7 +53,7 @@ def strip_text(s: str) -> str:
 def profile_files(spark: SparkSession, paths: list[str] | str) -> DataFrame:
     """Per file: ``encoding`` ('utf-8' when every byte sequence decodes, else 'latin-1') and header ``delimiter``."""
     lines = with_line_numbers(spark.read.text(paths), 1)
-    bad = lines.groupBy("file_path").agg(F.max(F.col("value").contains("�").cast("int")).alias("_bad"))
+    bad = lines.groupBy("file_path").agg(F.max((~F.is_valid_utf8("value")).cast("int")).alias("_bad"))
     header = lines.where(F.col("line_no") == 1).select("file_path", F.col("value").alias("_header"))
     counts = [
         (F.length("_header") - F.length(F.regexp_replace("_header", "\\|" if d == "|" else d, ""))).alias(f"_c{i}")

@@ -21,6 +21,10 @@ from ownership_spark.sources import api_json
 from ownership_spark.streaming.publish import _earlier, _write
 
 
+STATEMENT_SCHEMA = ", ".join(f"{c} string" for c in FLAT_COLUMNS) + ", is_party boolean, batch_id long"
+ERROR_SCHEMA = "fetch_id long, endpoint string, request_url string, http_status int, reason string, batch_id long"
+
+
 def _paths(out_dir: str) -> dict[str, str]:
     base = out_dir.rstrip("/")
     return {n: f"{base}/{n}" for n in ("statements", "ledger", "responses", "errors")}
@@ -44,7 +48,7 @@ def publish_api_batch(
     kept = pub.kept.join(ledger.drop("batch_id"), "record_id", "left_anti")
     stmts = kept.unionByName(pub.edges).select(*FLAT_COLUMNS, (F.col("record_type") != "relationship").alias("is_party"))
     _write(stmts, paths["statements"], batch_id)
-    written = spark.read.parquet(paths["statements"]).where(F.col("batch_id") == batch_id)
+    written = spark.read.schema(STATEMENT_SCHEMA).parquet(paths["statements"]).where(F.col("batch_id") == batch_id)
     _write(written.where("is_party").select("record_id").distinct(), paths["ledger"], batch_id)
     _write(new.select("digest").distinct(), paths["responses"], batch_id)
 
@@ -64,9 +68,9 @@ def start(
 
 def statements(spark: SparkSession, out_dir: str) -> DataFrame:
     """The statements published so far."""
-    return spark.read.parquet(_paths(out_dir)["statements"]).select(*FLAT_COLUMNS)
+    return spark.read.schema(STATEMENT_SCHEMA).parquet(_paths(out_dir)["statements"]).select(*FLAT_COLUMNS)
 
 
 def errors(spark: SparkSession, out_dir: str) -> DataFrame:
     """The responses set aside so far, with their reason."""
-    return spark.read.parquet(_paths(out_dir)["errors"])
+    return spark.read.schema(ERROR_SCHEMA).parquet(_paths(out_dir)["errors"])

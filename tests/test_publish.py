@@ -1,4 +1,4 @@
-"""End-to-end publication over small tables built here, including odd rows."""
+"""End-to-end publication over small tables made up here, including odd rows."""
 
 from __future__ import annotations
 
@@ -29,19 +29,19 @@ REL_DDL = (
     "percentage_min_voting_rights string, percentage_max_voting_rights string, number_of_shares string, "
     "start_date string, end_date string, file_name string, line_no bigint"
 )
-ADDRESS = ("123 Main Street", "London", "Greater London", "SW1A 1AA", "United Kingdom")
+ADDRESS = ("7 Kiln Lane", "Leeds", "West Yorkshire", "LS2 8XX", "United Kingdom")
 
 
 def companies(spark):
     rows = [
-        ("00445790", "gb", "TESCO PLC", "Public Limited Company", "1947-11-21", None, *ADDRESS, "Old Name| |Older ",
+        ("07310042", "gb", "HARROW GLASS PLC", "Public Limited Company", "1988-04-05", None, *ADDRESS, "Old Name| |Older ",
          "companies-20230101-1.csv", 2),
         # The same file delivered twice: an exact copy of the row above.
-        ("00445790", "gb", "TESCO PLC", "Public Limited Company", "1947-11-21", None, *ADDRESS, "Old Name| |Older ",
+        ("07310042", "gb", "HARROW GLASS PLC", "Public Limited Company", "1988-04-05", None, *ADDRESS, "Old Name| |Older ",
          "companies-20230101-1.csv", 2),
-        ("12345678", "DK ", "  ", None, None, None, None, None, None, None, None, None, "companies-20230101-1.csv", 3),
+        ("30551207", "DK ", "  ", None, None, None, None, None, None, None, None, None, "companies-20230101-1.csv", 3),
         # A re-export with another name: the first row wins.
-        ("00445790", "GB", "Renamed PLC", None, None, None, None, None, None, None, None, None,
+        ("07310042", "GB", "Renamed PLC", None, None, None, None, None, None, None, None, None,
          "companies-20230201-1.csv", 2),
         # Blank number: quarantined.
         (" ", "gb", "No Number Ltd", None, None, None, None, None, None, None, None, None, "companies-20230201-1.csv", 3),
@@ -51,15 +51,15 @@ def companies(spark):
 
 def officers(spark):
     rows = [
-        ("12345", "00445790", "gb", "John Smith", "John", "Smith", "Director", "2020-01-15", None, "British",
-         "United Kingdom", "1975-03", "Person", "1 High St, London", "1 High St", "London", "E1 1AA", "UK", None,
+        ("p-301", "07310042", "gb", "Ivor Penhale", "Ivor", "Penhale", "Director", "2020-01-15", None, "British",
+         "United Kingdom", "1975-03", "Person", "9 Ferry Row, Hull", "9 Ferry Row", "Hull", "HU1 9ZZ", "UK", None,
          "officers-20230101-1.csv", 2),
-        ("67890", "00445790", "gb", "ACME Holdings Ltd", None, None, "Corporate Director", None, None, None, None,
+        ("c-771", "07310042", "gb", "Corbel Nominees Ltd", None, None, "Corporate Director", None, None, None, None,
          None, "company", None, None, None, None, None, None, "officers-20230101-1.csv", 3),
-        ("11111", "00445790", "gb", "Jane Doe", None, None, "Company Secretary", "2019-06-01", None, "Irish",
+        ("p-302", "07310042", "gb", "Mara Quill", None, None, "Company Secretary", "2019-06-01", None, "Irish",
          "Ireland", None, None, None, None, None, None, None, None, "officers-20230101-1.csv", 4),
         # Missing id on a person without a person identifier: quarantined.
-        (None, "00445790", "gb", "Nobody", None, None, "Director", None, None, None, None, None, "Person", None,
+        (None, "07310042", "gb", "Nobody", None, None, "Director", None, None, None, None, None, "Person", None,
          None, None, None, None, None, "officers-20230101-1.csv", 5),
         # Officer of a company absent from the companies table: its subject dangles.
         ("222", "99999999", "gb", "Pat Lee", None, None, "Janitor", None, None, None, None, None, None, None,
@@ -70,9 +70,9 @@ def officers(spark):
 
 def relationships(spark):
     rows = [
-        ("subsidiary", "00445790", "gb", "TESCO PLC", "99887766", "gb", "Tesco Stores Ltd", "100.0", "100.0", None,
+        ("subsidiary", "07310042", "gb", "HARROW GLASS PLC", "08220177", "gb", "Harrow Panes Ltd", "100.0", "100.0", None,
          None, None, "2000-01-01", None, "relationships-20230101-1.csv", 2),
-        ("share_parcel", "00445790", "gb", "Tesco", "55667788", "us_de", "Other", "25", "50", "25", "50",
+        ("share_parcel", "07310042", "gb", "Harrow", "4410935", "us_de", "Other", "25", "50", "25", "50",
          "1,000,000", None, None, "relationships-20230101-1.csv", 3),
         ("parent", " ", "gb", "x", "1", "gb", "y", None, None, None, None, None, None, None,
          "relationships-20230101-1.csv", 4),
@@ -84,7 +84,7 @@ def test_single_company_gives_one_entity(spark):
     pub = Publication(spark, companies=companies(spark).limit(1))
     rows = pub.flat().collect()
     assert len(rows) == 1 and rows[0]["record_type"] == "entity"
-    assert rows[0]["record_id"] == "openownership-register-gb-00445790"
+    assert rows[0]["record_id"] == "openownership-register-gb-07310042"
 
 
 def test_whole_publication(spark):
@@ -96,22 +96,22 @@ def test_whole_publication(spark):
     # Two companies (the copy and the re-export collapse), a corporate officer, two stubs not already companies.
     entities = {r["record_id"] for r in by_type["entity"]}
     assert entities == {
-        "openownership-register-gb-00445790", "openownership-register-dk-12345678",
-        "openownership-register-gb-67890", "openownership-register-gb-99887766",
-        "openownership-register-us_de-55667788",
+        "openownership-register-gb-07310042", "openownership-register-dk-30551207",
+        "openownership-register-gb-c-771", "openownership-register-gb-08220177",
+        "openownership-register-us_de-4410935",
     }
     persons = {r["record_id"] for r in by_type["person"]}
     assert persons == {
-        "openownership-register-gb-00445790-officer-12345", "openownership-register-gb-00445790-officer-11111",
+        "openownership-register-gb-07310042-officer-p-301", "openownership-register-gb-07310042-officer-p-302",
         "openownership-register-person-uid-9",
     }
     # One relationship statement per accepted officer and relationship row.
     assert len(by_type["relationship"]) == 4 + 2
     assert len({r["record_id"] for r in by_type["entity"] + by_type["person"]}) == len(by_type["entity"]) + len(by_type["person"])
-    first = [r for r in pub.kept.collect() if r["record_id"] == "openownership-register-gb-00445790"][0]
-    assert first["details"]["name"] == "TESCO PLC"
+    first = [r for r in pub.kept.collect() if r["record_id"] == "openownership-register-gb-07310042"][0]
+    assert first["details"]["name"] == "HARROW GLASS PLC"
     assert first["details"]["alternateNames"] == ["Old Name", "Older"]
-    blank = [r for r in pub.kept.collect() if r["record_id"] == "openownership-register-dk-12345678"][0]
+    blank = [r for r in pub.kept.collect() if r["record_id"] == "openownership-register-dk-30551207"][0]
     assert blank["details"]["name"] == ""
 
 
@@ -149,8 +149,8 @@ def test_pruned_json_has_no_empty_values(spark):
         doc = json.loads(text)
         assert doc["statementId"] == r["statement_id"]
     names = {json.loads(r["json"])["recordId"]: json.loads(r["json"]) for r in pub.pruned.collect()}
-    assert names["openownership-register-dk-12345678"]["recordDetails"]["name"] == ""
-    assert names["openownership-register-dk-12345678"]["recordDetails"]["isComponent"] is False
+    assert names["openownership-register-dk-30551207"]["recordDetails"]["name"] == ""
+    assert names["openownership-register-dk-30551207"]["recordDetails"]["isComponent"] is False
 
 
 def test_dangling_and_rules(spark):
