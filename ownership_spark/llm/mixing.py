@@ -9,7 +9,7 @@ stay close to the target.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ownership_spark.llm.columns import WORD
@@ -47,7 +47,7 @@ def _source_targets(sources: DataFrame, weights: tuple[int, ...], share: float,
     return levels.select("source", "source_size", target.cast("double").alias("target"))
 
 
-def copies_in_mix(documents: DataFrame, key: Column | None = None, weights: tuple[int, ...] = WEIGHTS, share: float = MIX_SHARE, most: int = MOST_COPIES, seed: int = SEED) -> DataFrame:
+def copies_in_mix(documents: DataFrame, weights: tuple[int, ...] = WEIGHTS, share: float = MIX_SHARE, most: int = MOST_COPIES, seed: int = SEED) -> DataFrame:
     """How often each document stands in the mix: ``doc_id, source, size, source_size, target, copies``.
 
     Sizes are words; a null text has none, and a source without words is left
@@ -55,7 +55,7 @@ def copies_in_mix(documents: DataFrame, key: Column | None = None, weights: tupl
     repeated rows too.  The same rows give the same mix again.
     """
     size = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
-    rows = documents.select((F.col("doc_id") if key is None else key).alias("doc_id"), F.col("source"), size.alias("size"))
+    rows = documents.select("doc_id", "source", size.alias("size"))
     # Sorting across tasks and numbering within them ranks a source of any size without gathering it.
     ordered = rows.repartitionByRange("source", "size", "doc_id").sortWithinPartitions("source", "size", "doc_id")
     ordered = written(ordered.withColumn("at", F.monotonically_increasing_id()), "mix-order")
@@ -81,7 +81,7 @@ def words_taken(documents: DataFrame) -> DataFrame:
 
 def mixed(documents: DataFrame) -> DataFrame:
     """The mix itself: every document as often as it stands in the mix, with its columns."""
-    rows = written(documents.withColumn("_row", F.monotonically_increasing_id()), "mix-input")
-    copies = copies_in_mix(rows, F.col("_row")).where("copies > 0").select(F.col("doc_id").alias("_row"), "copies")
-    again = rows.join(copies, "_row").withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))))
-    return again.select(*documents.columns)
+    rows = written(documents.select(F.struct(*documents.columns).alias("document"), F.monotonically_increasing_id().alias("doc_id")), "mix-input")
+    copies = copies_in_mix(rows.select("doc_id", "document.source", "document.text")).where("copies > 0").select("doc_id", "copies")
+    again = rows.join(copies, "doc_id").select("document", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))))
+    return again.select("document.*")

@@ -112,4 +112,5 @@ def quality_verdicts(documents: DataFrame) -> DataFrame:
 
 def keep_good(documents: DataFrame) -> DataFrame:
     """The documents that all rules keep, with the columns that they came with."""
-    return judge(documents).where("kept").select(*documents.columns)
+    rows = documents.select(F.struct(*documents.columns).alias("document"), "text")
+    return judge(rows).where("kept").select("document.*")

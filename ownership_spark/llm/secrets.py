@@ -160,18 +160,17 @@ def secret_digests(documents: DataFrame) -> DataFrame:
 
 def mask_secrets(documents: DataFrame, mask: str = "[secret]") -> DataFrame:
     """``documents`` with every secret in ``text`` replaced by ``mask``; nothing else changes."""
-    rows = documents.withColumn("doc_id", F.struct("doc_id"))
-    found = find_secrets(rows, *[c for c in documents.columns if c != "doc_id"])
+    found = find_secrets(documents.select(F.struct(*documents.columns).alias("doc_id"), "text")).select(F.col("doc_id").alias("_document"), "spans")
+    whole = F.col("_document.text")
     ordered = F.sort_array(F.transform("spans", lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"))))
     start = F.struct(F.lit(0).alias("at"), F.lit("").alias("text"))
     # Overlapping finds of two kinds are masked once.
     step = lambda a, s: F.when(s["end"] <= a["at"], a).otherwise(
         F.struct(
             s["end"].alias("at"),
-            F.when(s["start"] < a["at"], a["text"]).otherwise(F.concat(a["text"], F.substring(F.col("text"), a["at"] + 1, s["start"] - a["at"]), F.lit(mask))).alias("text"),
+            F.when(s["start"] < a["at"], a["text"]).otherwise(F.concat(a["text"], F.substring(whole, a["at"] + 1, s["start"] - a["at"]), F.lit(mask))).alias("text"),
         )
     )
-    done = let(F.aggregate(ordered, start, step), lambda a: F.concat(a["text"], F.substring(F.col("text"), a["at"] + 1, F.char_length("text"))))
-    text = F.when(F.size("spans") > 0, done).otherwise(F.col("text"))
-    columns = {"doc_id": F.col("doc_id")["doc_id"], "text": text}
-    return found.select(*[columns.get(c, F.col(c)).alias(c) for c in documents.columns])
+    done = let(F.aggregate(ordered, start, step), lambda a: F.concat(a["text"], F.substring(whole, a["at"] + 1, F.char_length(whole))))
+    text = F.when(F.size("spans") > 0, done).otherwise(whole)
+    return found.select(*[(text if c == "text" else F.col("_document")[c]).alias(c) for c in documents.columns])
