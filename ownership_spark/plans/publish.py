@@ -28,6 +28,7 @@ from ownership_spark.operators.ingest import (
     canonical_relationships,
     rejected_rows,
 )
+from ownership_spark.sources.csv_files import read_exports
 from ownership_spark.sources.tables import EXPORT_TABLES, read_table
 
 PHASES = {1: "companies", 2: "officers", 3: "relationships"}
@@ -74,6 +75,11 @@ class Publication:
         """The publication of the tables that are in ``folder`` now."""
         return cls(spark, cfg=cfg, **{t: read_table(spark, folder, t) for t in tables})
 
+    @classmethod
+    def from_csv(cls, spark: SparkSession, cfg: PublicationConfig = FIXED_CONFIG, **paths: list[str] | str) -> "Publication":
+        """The publication of delivered CSV files: paths or folders for any of companies, officers and relationships."""
+        return cls(spark, cfg=cfg, **{table: read_exports(spark, files) for table, files in paths.items()})
+
     # ---------------------------------------------------------- inputs
 
     @cached_property
@@ -181,37 +187,3 @@ class Publication:
     def pruned(self) -> DataFrame:
         """The nested statements plus ``json`` (pruned statement text) and ``empty_paths``."""
         return prune_json(self.nested_statements, "statement")
-
-
-# ------------------------------------------------------------------ queries
-
-def bulk_publish(spark: SparkSession, folder: str) -> DataFrame:
-    """Companies, officers and relationships published as one set of statements.
-
-    Entities and persons are kept first-seen per record id across the three
-    inputs; every accepted officer and relationship row keeps its relationship
-    statement.
-    """
-    return Publication.from_folder(spark, folder).flat()
-
-
-def publish_companies(spark: SparkSession, folder: str) -> DataFrame:
-    """The companies table alone: one entity statement per company record, first row wins."""
-    pub = Publication.from_folder(spark, folder, ("companies",))
-    return pub.kept.select("statement_id", "record_id", F.col("details.name").alias("name"))
-
-
-def publish_officers(spark: SparkSession, folder: str) -> DataFrame:
-    """The officers table alone: deduplicated persons or corporate entities plus every appointment."""
-    pub = Publication.from_folder(spark, folder, ("officers",))
-    return pub.statements.select("statement_id", "record_id", "record_type", "subject", "interested_party")
-
-
-def publish_relationships(spark: SparkSession, folder: str) -> DataFrame:
-    """The relationships table alone: deduplicated endpoint stubs plus one ownership statement per row."""
-    pub = Publication.from_folder(spark, folder, ("relationships",))
-    return pub.statements.select(
-        "statement_id", "record_id", "record_type",
-        F.when(F.col("record_type") == "entity", F.col("details.name")).alias("name"),
-        "subject", "interested_party",
-    )

@@ -1,17 +1,24 @@
-"""Reading delivered CSV export files: line numbers, stripped values and per-file encoding and delimiter.
+"""Reading delivered CSV export files: line numbers, stripped values, and each file by its own format.
 
 Spark's CSV reader parses the files in parallel splits.  Line numbers are
 restored without a per-file window: each split's rows are numbered in order,
 and a small table of per-split row counts gives every split its offset in
 its file.
+
+Files of one drop may differ in encoding, delimiter and header.  A first pass
+over the lines finds the format of each file; files that share one are read
+together.  Only a file with a line break inside quotes has to be read as a
+whole by one task.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ownership_spark.functions.text import clean, strip
+from ownership_spark.functions.text import clean
 
 DELIMITERS = (",", ";", "|", "\t")
 
@@ -30,64 +37,75 @@ def with_line_numbers(df: DataFrame, first_line: int) -> DataFrame:
     return out.withColumn("line_no", line.cast("long")).drop("_block", "_mid", "_first", "_before")
 
 
-def scan_csv(spark: SparkSession, paths: list[str] | str, sep: str = ",", encoding: str = "utf-8") -> DataFrame:
-    """Headed CSV files as strings: stripped header names and values, empty cells null, surplus cells dropped.
+def scan_csv(
+    spark: SparkSession, paths: list[str] | str, sep: str = ",", encoding: str = "utf-8", multiline: bool = False
+) -> DataFrame:
+    """CSV files with one header as strings: stripped header names and values, empty cells null, surplus cells dropped.
 
     Doubled quotes escape a quote.  Adds ``file_path`` and ``line_no`` (the
-    header is line 1).
+    header is line 1).  ``multiline`` allows line breaks inside quotes; such
+    a record counts as one line.
     """
     df = (
-        spark.read.option("header", True).option("sep", sep).option("encoding", encoding)
+        spark.read.option("header", True).option("sep", sep).option("encoding", encoding).option("multiLine", multiline)
         .option("quote", '"').option("escape", '"').option("mode", "PERMISSIVE").csv(paths)
     )
-    df = df.toDF(*[strip_text(c) for c in df.columns])
+    df = df.toDF(*[c.strip() for c in df.columns])
     df = with_line_numbers(df, 2)
     values = [clean(F.col(f"`{c}`")).alias(c) for c in df.columns if c not in ("file_path", "line_no")]
     return df.select("file_path", "line_no", *values)
 
 
-def strip_text(s: str) -> str:
-    return s.strip()
+def _occurrences(text: str, mark: str) -> Column:
+    """How often a one-byte character occurs; counts bytes, since the text may be in any encoding."""
+    return F.octet_length(text) - F.octet_length(F.replace(F.col(text), F.lit(mark), F.lit("")))
 
 
 def profile_files(spark: SparkSession, paths: list[str] | str) -> DataFrame:
-    """Per file: ``encoding`` ('utf-8' when every byte sequence decodes, else 'latin-1') and header ``delimiter``."""
+    """The format of each file: ``file_path, encoding, delimiter, header, multiline``.
+
+    ``encoding`` is 'utf-8' when every byte sequence decodes, else 'latin-1'.
+    ``delimiter`` is the one that the header line holds most often, ``header``
+    a checksum of that line.  ``multiline`` tells whether a quote is still
+    open at the end of a line.
+    """
     lines = with_line_numbers(spark.read.text(paths), 1)
-    bad = lines.groupBy("file_path").agg(F.max((~F.is_valid_utf8("value")).cast("int")).alias("_bad"))
-    header = lines.where(F.col("line_no") == 1).select("file_path", F.col("value").alias("_header"))
-    counts = [
-        (F.length("_header") - F.length(F.regexp_replace("_header", "\\|" if d == "|" else d, ""))).alias(f"_c{i}")
-        for i, d in enumerate(DELIMITERS)
-    ]
-    prof = header.select("file_path", *counts)
-    best = F.greatest(*[F.col(f"_c{i}") for i in range(len(DELIMITERS))])
-    delim = F.lit(None).cast("string")
-    for i in reversed(range(len(DELIMITERS))):
-        delim = F.when(F.col(f"_c{i}") == best, F.lit(DELIMITERS[i])).otherwise(delim)
-    prof = prof.select("file_path", delim.alias("delimiter")).join(bad, "file_path")
-    return prof.select(
-        "file_path", F.when(F.col("_bad") == 1, F.lit("latin-1")).otherwise(F.lit("utf-8")).alias("encoding"), "delimiter"
+    whole = lines.groupBy("file_path").agg(
+        F.bool_and(F.is_valid_utf8("value")).alias("_utf8"), F.bool_or(_occurrences("value", '"') % 2 == 1).alias("multiline")
+    )
+    counts = F.array(*[_occurrences("value", d) for d in DELIMITERS])
+    first = F.array_position(counts, F.array_max(counts)).cast("int")
+    headers = lines.where(F.col("line_no") == 1).select(
+        "file_path", F.element_at(F.array(*map(F.lit, DELIMITERS)), first).alias("delimiter"), F.sha2("value", 256).alias("header")
     )
+    encoding = F.when(F.col("_utf8"), F.lit("utf-8")).otherwise(F.lit("latin-1"))
+    return headers.join(whole, "file_path").select("file_path", encoding.alias("encoding"), "delimiter", "header", "multiline")
 
 
-def scan_profiled(spark: SparkSession, paths: list[str] | str, value_columns: list[str]) -> DataFrame:
-    """Scans a mixed drop of files, each with its own detected encoding and delimiter.
+def scan_profiled(spark: SparkSession, paths: list[str] | str, value_columns: list[str] | None = None) -> DataFrame:
+    """Scans a mixed drop of files, each by its own encoding, delimiter and header.
 
-    Files are grouped by profile (at most eight groups) and each group is
-    one parallel scan; only the file list of each group passes the driver.
+    Returns ``file_path, line_no, encoding, delimiter`` and ``value_columns``,
+    or every column that some header names; a column that a file lacks is
+    null.  Files of one format are one parallel scan.  Only their paths, which
+    Spark lists on the driver anyway, are collected.
     """
-    prof = profile_files(spark, paths)
-    groups: dict[tuple[str, str], list[str]] = {}
-    for r in prof.collect():
-        groups.setdefault((r["encoding"], r["delimiter"]), []).append(r["file_path"])
+    form = ["encoding", "delimiter", "header", "multiline"]
+    groups = profile_files(spark, paths).groupBy(*form).agg(F.sort_array(F.collect_list("file_path")).alias("files")).collect()
+    out = spark.createDataFrame([], "file_path string, line_no long, encoding string, delimiter string")
     scans = []
-    for (encoding, delimiter), files in sorted(groups.items()):
-        s = scan_csv(spark, files, delimiter, "ISO-8859-1" if encoding == "latin-1" else "UTF-8")
-        for c in value_columns:
-            if c not in s.columns:
-                s = s.withColumn(c, F.lit(None).cast("string"))
-        scans.append(s.select("file_path", "line_no", *value_columns))
-    out = scans[0]
-    for s in scans[1:]:
-        out = out.unionByName(s)
-    return out.join(prof, "file_path")
+    for g in sorted(groups, key=lambda g: g["files"]):
+        rows = scan_csv(spark, g["files"], g["delimiter"], "ISO-8859-1" if g["encoding"] == "latin-1" else "UTF-8", g["multiline"])
+        scans.append(rows.withColumns({"encoding": F.lit(g["encoding"]), "delimiter": F.lit(g["delimiter"])}))
+    if scans:
+        out = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), scans)
+    if value_columns is None:
+        return out
+    values = [F.col(f"`{c}`") if c in out.columns else F.lit(None).cast("string").alias(c) for c in value_columns]
+    return out.select("file_path", "line_no", "encoding", "delimiter", *values)
+
+
+def read_exports(spark: SparkSession, paths: list[str] | str) -> DataFrame:
+    """Delivered files of one export table as raw rows: ``file_name``, ``line_no`` and the columns of all headers."""
+    rows = scan_profiled(spark, paths).drop("encoding", "delimiter")
+    return rows.withColumn("file_name", F.element_at(F.split("file_path", "/"), -1)).drop("file_path")

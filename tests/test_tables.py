@@ -7,7 +7,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from ownership_spark.plans import graph, inputs, publish, quality
+from ownership_spark.plans import graph, inputs, quality, runs
 from ownership_spark.plans.publish import Publication
 
 
@@ -41,7 +41,7 @@ def test_rejected_and_accepted_partition_the_tables(spark, folder):
 
 
 def test_publish_companies_is_unique(spark, folder):
-    df = publish.publish_companies(spark, folder)
+    df = runs.publish_companies(spark, folder)
     assert df.count() == df.select("record_id").distinct().count()
 
 
