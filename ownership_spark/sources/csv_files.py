@@ -24,9 +24,13 @@ DELIMITERS = (",", ";", "|", "\t")
 
 
 def with_line_numbers(df: DataFrame, first_line: int) -> DataFrame:
-    """Adds ``file_path`` and ``line_no`` (``first_line`` for the first row of each file) to a file scan."""
+    """Adds ``file_path`` and ``line_no`` (``first_line`` for the first row of each file) to a file scan.
+
+    Spark names files by URL; ``file_path`` holds the plain path, which its readers take.
+    """
+    path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
     rows = df.select(
-        "*", F.col("_metadata.file_path").alias("file_path"), F.col("_metadata.file_block_start").alias("_block"),
+        "*", path.alias("file_path"), F.col("_metadata.file_block_start").alias("_block"),
         F.monotonically_increasing_id().alias("_mid"),
     )
     spans = rows.groupBy("file_path", "_block").agg(F.count(F.lit(1)).alias("_n"), F.min("_mid").alias("_first"))
