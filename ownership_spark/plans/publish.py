@@ -28,6 +28,7 @@ from ownership_spark.operators.ingest import (
     canonical_relationships,
     rejected_rows,
 )
+from ownership_spark.session import written
 from ownership_spark.sources.csv_files import read_exports
 from ownership_spark.sources.tables import EXPORT_TABLES, read_table
 
@@ -169,6 +170,13 @@ class Publication:
         """Every published statement in the statement-frame schema."""
         return union_all([self.kept, self.edges])
 
+    def write_once(self) -> "Publication":
+        """Writes the statements beside the checkpoints, so that several reports on them build them only once."""
+        self.kept = written(self.kept, "parties")
+        if self.edges is not None:
+            self.edges = written(self.edges, "relationships")
+        return self
+
     def flat(self) -> DataFrame:
         """The reporting columns of the published statements."""
         return self.statements.select(*FLAT_COLUMNS)
