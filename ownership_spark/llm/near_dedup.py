@@ -8,10 +8,14 @@ order, so copies with scattered edits agree in some, while a shared passage or
 the same words in another order seldom suffice.
 
 Documents that agree in a sketch form a group, and each is compared with the
-group's first.  Those that turn out to differ from it go on to narrower groups,
-which agree in one more sketch, until no group is left.  So the comparisons
-grow with the documents and not with the square of a group.  A comparison
-aligns the two word lists within the band that the allowed edits span.
+group's first.  This connects most copies.  In groups that still fall into
+parts, every document then meets every document of the other parts, so no link
+within a group is missed.  Most of these meetings end early: parts that another
+link has joined need no more, and an edit changes two pairs of neighbouring
+words at most, so counts of such pairs rule out most documents that differ.
+Large groups are cut into blocks, and every two blocks meet in a task of their
+own.  A comparison aligns the two word lists within the band that the allowed
+edits span.
 """
 
 from __future__ import annotations
@@ -34,6 +38,13 @@ SKETCHES = 12
 SIMILARITY = 0.8
 # Cells of a band that are laid out at once; longer documents are aligned row by row.
 BAND_CELLS = 12_000_000
+# Words up to which a document is aligned by bits, which is faster for short ones.
+BITS = 1000
+# Numbers into which pairs of neighbouring words are counted.
+BUCKETS = 512
+# Words and documents of a group that are compared with each other in one task, on average.
+BLOCK_WORDS = 500_000
+BLOCK = 256
 
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 _LAST = np.uint64(0xFFFFFFFFFFFFFFFF)
@@ -107,7 +118,7 @@ def text_keys(hashes: np.ndarray, starts: np.ndarray) -> np.ndarray:
 
 
 def described(documents: DataFrame) -> DataFrame:
-    """``doc_id, text1, text2, sketches`` of every document with words."""
+    """``doc_id, text1, text2, words, sketches`` of every document with words."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
@@ -116,11 +127,11 @@ def described(documents: DataFrame) -> DataFrame:
             found = sketches(hashes, words.starts)
             one, two = text_keys(hashes, words.starts).view(np.int64)
             lists = pa.FixedSizeListArray.from_arrays(pa.array(found.view(np.int64).ravel()), SKETCHES).cast(pa.list_(pa.int64()))
-            rows = pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(one), pa.array(two), lists], ["doc_id", "text1", "text2", "sketches"])
+            rows = pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(one), pa.array(two), pa.array(words.counts, pa.int64()), lists], ["doc_id", "text1", "text2", "words", "sketches"])
             yield rows.filter(pa.array(words.counts > 0))
 
     rows = documents.where("doc_id is not null").select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    return rows.mapInArrow(run, "doc_id long, text1 long, text2 long, sketches array<long>")
+    return rows.mapInArrow(run, "doc_id long, text1 long, text2 long, words long, sketches array<long>")
 
 
 def edits_within(x: np.ndarray, y: np.ndarray, most: int) -> bool:
@@ -131,6 +142,8 @@ def edits_within(x: np.ndarray, y: np.ndarray, most: int) -> bool:
     common = np.minimum(np.bincount(x, minlength=size), np.bincount(y, minlength=size)).sum() if size < 1 << 20 else min(len(x), len(y))
     if max(len(x), len(y)) - common > most:  # every word without a partner takes an edit
         return False
+    if 0 < len(x) <= BITS:
+        return _by_bits(x, y, most)
     band = min(most, max(8, abs(len(x) - len(y))))
     while True:
         wide = (2 * band + 1) * (len(x) + 1) > BAND_CELLS
@@ -141,6 +154,25 @@ def edits_within(x: np.ndarray, y: np.ndarray, most: int) -> bool:
         band = min(most, band * 4)
 
 
+def _by_bits(x: np.ndarray, y: np.ndarray, most: int) -> bool:
+    """As ``edits_within``: a column of the table of edits is held as the bits of its steps up and down (Myers, Hyyrö)."""
+    places: dict[int, int] = {}
+    for i, word in enumerate(x.tolist()):
+        places[word] = places.get(word, 0) | 1 << i
+    every, last = (1 << len(x)) - 1, len(x) - 1
+    up, down, edits = every, 0, len(x)
+    for left, word in zip(range(len(y) - 1, -1, -1), y.tolist()):
+        same = places.get(word, 0)
+        level = (((same & up) + up) ^ up) | same
+        rise, fall = down | (every & ~(level | up)), up & level
+        edits += (rise >> last & 1) - (fall >> last & 1)
+        if edits - left > most:
+            return False
+        rise, same = rise << 1 | 1, same | down
+        up, down = (fall << 1 | ~(same | rise)) & every, rise & same & every
+    return edits <= most
+
+
 def _by_diagonals(x: np.ndarray, y: np.ndarray, band: int) -> bool:
     """As ``edits_within``: how far each diagonal gets with no edit, with one, and so on."""
     n, m = len(x), len(y)
@@ -207,6 +239,66 @@ def _aligned(pairs: DataFrame, texts: DataFrame, least: float) -> DataFrame:
     return rows.mapInArrow(run, "a long, b long, near boolean")
 
 
+def neighbour_counts(hashes: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """How often pairs of neighbouring words fall into each bucket, one row for each document; its ends count as words."""
+    counts = np.diff(starts)
+    at = starts - starts[0] + np.arange(len(starts))  # one more pair than words
+    left, right = np.zeros((2, at[-1]), np.uint64)
+    place = np.arange(counts.sum()) + np.repeat(np.arange(len(counts)), counts)
+    left[place + 1], right[place] = hashes, hashes
+    bucket = (_mix(left * _ODD + right) % np.uint64(BUCKETS)).astype(np.int64)
+    owner = np.repeat(np.arange(len(counts)), counts + 1)
+    return np.bincount(owner * BUCKETS + bucket, minlength=len(counts) * BUCKETS).reshape(-1, BUCKETS).astype(np.int32)
+
+
+def _joined(part: pa.Table, least: float) -> list[tuple[int, int]]:
+    """Links that join the parts of a group, within a block of it or between two blocks."""
+    ids, component, block = (part.column(c).to_numpy() for c in ("doc_id", "component", "block"))
+    at, between = part.column("at")[0].as_py(), part.column("one")[0] != part.column("other")[0]
+    drawn = part.column("sketches").combine_chunks().flatten().to_numpy().reshape(-1, SKETCHES)
+    words = split_words(part.column("text").combine_chunks())
+    codes, sizes = np.split(words.codes.astype(np.int64), words.starts[1:-1]), np.diff(words.starts)
+    pairs = neighbour_counts(words.hashes(), words.starts)
+    _, root = np.unique(component, return_inverse=True)
+    found = []
+    for i in range(len(ids) - 1):
+        later = np.arange(i + 1, len(ids))
+        later = later[(root[later] != root[i]) & ((block[later] != block[i]) | (not between))]
+        # Two documents that agree in several sketches are compared in the group of the first.
+        later = later[(drawn[later] == drawn[i]).argmax(axis=1) == at]
+        most = ((1 - least) * np.maximum(sizes[later], sizes[i]) + 1e-9).astype(np.int64)
+        change = pairs[later] - pairs[i]
+        apart = np.maximum(np.maximum(change, 0).sum(axis=1), np.maximum(-change, 0).sum(axis=1))
+        for j, edits in zip(later[apart <= 2 * most], most[apart <= 2 * most]):
+            if root[i] != root[j] and edits_within(codes[i], codes[j], int(edits)):
+                found.append((ids[i], ids[j]))
+                root[root == root[j]] = root[i]
+    return found
+
+
+def _remaining_links(members: DataFrame, texts: DataFrame, links: DataFrame, least: float) -> DataFrame:
+    """``a, b``: links between documents of a group that ``links`` leave unconnected."""
+
+    def run(rows: pa.Table) -> pa.Table:
+        rows = rows.sort_by([("meeting", "ascending"), ("doc_id", "ascending")]).combine_chunks()
+        meeting = rows.column("meeting").to_numpy()
+        starts = np.flatnonzero(np.append(True, meeting[1:] != meeting[:-1]))
+        found = [x for a, n in zip(starts, np.diff(np.append(starts, len(rows)))) for x in _joined(rows.slice(a, n), least)]
+        return pa.table({"a": pa.array([a for a, _ in found], pa.int64()), "b": pa.array([b for _, b in found], pa.int64())})
+
+    members = members.join(connected(links).withColumnRenamed("id", "doc_id"), "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
+    members = written(members, "group-members")
+    blocks = F.ceil(F.greatest(F.sum("words") / BLOCK_WORDS, F.count(F.lit(1)) / BLOCK)).cast("int")
+    parted = members.groupBy("key").agg(blocks.alias("blocks"), (F.count(F.lit(1)) * F.count(F.lit(1))).alias("pairs"), F.min("component").alias("low"), F.max("component").alias("high"))
+    parted = written(parted.where("low < high").select("key", "blocks", "pairs"), "parted-groups")
+    bundles = 1 + (parted.agg(F.sum("pairs")).first()[0] or 0) // (BLOCK * BLOCK)
+    cut = members.join(parted.drop("pairs"), "key").withColumn("block", F.pmod(F.xxhash64("doc_id"), "blocks").cast("int"))
+    cut = cut.withColumn("with", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    cut = cut.select("doc_id", "component", "at", "key", "sketches", "block", F.least("block", "with").alias("one"), F.greatest("block", "with").alias("other"))
+    cut = cut.withColumn("meeting", F.xxhash64("key", "one", "other")).drop("key").join(texts, "doc_id")
+    return written(cut.groupBy(F.pmod("meeting", F.lit(bundles))).applyInArrow(run, "a long, b long"), "remaining-links")
+
+
 def near_duplicates(documents: DataFrame, least: float = SIMILARITY) -> DataFrame:
     """``doc_id, component_id, kept`` of every document: its group's least ``doc_id``, and whether that is its own.
 
@@ -217,30 +309,19 @@ def near_duplicates(documents: DataFrame, least: float = SIMILARITY) -> DataFram
     document; rows without one are left out.
     """
     found = written(described(documents), "sketches")
-    classes = found.groupBy("text1", "text2").agg(F.min(F.struct("doc_id", "sketches")).alias("first"))
+    classes = found.groupBy("text1", "text2").agg(F.min(F.struct("doc_id", "words", "sketches")).alias("first"))
     classes = written(classes.select("text1", "text2", "first.*"), "texts")
     copies = found.join(classes.select("text1", "text2", F.col("doc_id").alias("b")), ["text1", "text2"]).select(F.col("doc_id").alias("a"), "b")
-    links = copies.where("a <> b")
 
-    members = classes.select("doc_id", F.posexplode("sketches").alias("at", "sketch"), "sketches").withColumn("key", F.xxhash64("sketch", "at"))
-    texts = None
-    depth = 0
-    while True:
-        depth += 1
-        groups = written(members.groupBy("key").agg(F.min("doc_id").alias("b"), F.count(F.lit(1)).alias("n")).where("n > 1").select("key", "b"), "groups")
-        tried = written(members.join(groups, "key").where("doc_id <> b").select(F.col("doc_id").alias("a"), "b", "at", "key", "sketches"), "tried")
-        pairs = written(tried.select("a", "b").distinct(), "pairs")
-        if pairs.isEmpty():
-            break
-        if texts is None:  # later groups only hold documents of the first ones
-            needed = written(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "needed")
-            texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").join(needed, "doc_id", "left_semi")
-            texts = written(texts, "needed-texts")
-        compared = written(_aligned(pairs, texts, least), "compared")
-        links = links.unionByName(compared.where("near").select("a", "b"))
-        differ = tried.join(compared.where("not near").select("a", "b"), ["a", "b"], "left_semi")
-        following = F.get("sketches", F.pmod(F.col("at") + depth, F.lit(SKETCHES)))
-        members = differ.select(F.col("a").alias("doc_id"), "at", "sketches", F.xxhash64("key", following).alias("key"))
+    members = classes.select("doc_id", "words", F.posexplode("sketches").alias("at", "sketch"), "sketches").withColumn("key", F.xxhash64("sketch", "at"))
+    groups = written(members.groupBy("key").agg(F.min("doc_id").alias("b"), F.count(F.lit(1)).alias("n")).where("n > 1").select("key", "b"), "groups")
+    members = written(members.drop("sketch").join(groups, "key"), "members")
+    pairs = written(members.where("doc_id <> b").select(F.col("doc_id").alias("a"), "b").distinct(), "pairs")
+    needed = members.select("doc_id").distinct()
+    texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").join(needed, "doc_id", "left_semi")
+    texts = written(texts, "needed-texts")
+    near = written(_aligned(pairs, texts, least).where("near").select("a", "b"), "compared")
+    links = copies.where("a <> b").unionByName(near).unionByName(_remaining_links(members.drop("b"), texts, near, least))
     groups = connected(links)
     out = documents.where("doc_id is not null").select(F.col("doc_id").cast("long").alias("doc_id")).distinct().join(groups, F.col("doc_id") == F.col("id"), "left")
     component = F.coalesce("component", "doc_id")

@@ -34,6 +34,7 @@ def test_alignment_equals_edit_distance():
         for most in range(6):
             assert near_dedup.edits_within(x, y, most) == (near <= most)
             if abs(len(x) - len(y)) <= most:
+                assert not len(x) or near_dedup._by_bits(x, y, most) == (near <= most)
                 assert near_dedup._by_rows(x, y, most) == near_dedup._by_diagonals(x, y, most) == (near <= most)
 
 
@@ -55,6 +56,26 @@ def test_near_copies_are_grouped_and_others_left_alone(spark):
     assert kept.columns == ["doc_id", "text", "component_id"] and kept.count() == 12 + 5 + 1
 
 
+def test_copies_meet_whatever_comes_first_in_their_group(spark, monkeypatch):
+    random = np.random.default_rng(5)
+    rows, want = [], {}
+    for g in range(200):  # growing versions: the last is near the second only
+        words = text(random, 145).split()
+        for n in (100, 120, 145):
+            want[len(rows)] = 3 * g
+            rows.append((len(rows), " ".join(words[:n])))
+    template = text(random, 150)
+    for g in range(200):  # pages with a common template, each with a later version
+        own = text(random, 50).split()
+        for changed in (own, own[:30] + text(random, 20).split()):
+            want[len(rows)] = 600 + 2 * g
+            rows.append((len(rows), f"{template} {' '.join(changed)}"))
+    documents = spark.createDataFrame(rows, "doc_id long, text string")
+    for block in (near_dedup.BLOCK, 16):  # groups whole, and cut into blocks
+        monkeypatch.setattr(near_dedup, "BLOCK", block)
+        assert {r["doc_id"]: r["component_id"] for r in near_dedup.near_duplicates(documents).collect()} == want
+
+
 def test_removed_words_equal_a_search_for_all_windows(spark):
     random = np.random.default_rng(3)
     passage = text(random, 30)
