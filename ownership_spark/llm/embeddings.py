@@ -29,6 +29,9 @@ COSINE = 0.98
 # Reference points, taken from the table, and how many of the nearest describe a vector.
 PIVOTS = 64
 NEAREST = 5
+# Vectors looked at for each reference point, and the cosine up to which two of them may be points.
+CANDIDATES = 16
+APART = 0.5
 # Vectors of a list that are compared with each other in one task.
 BLOCK = 512
 # Rows of short lists that are handed to a task together, on average.
@@ -36,12 +39,24 @@ BUNDLE = 2048
 
 
 def _pivots(vectors: DataFrame, count: int) -> dict[int, np.ndarray]:
-    """Unit reference points by dimension: vectors of the table picked by hash, random directions where there are too few."""
-    picked = vectors.orderBy(F.xxhash64("embedding"), "embedding").select("embedding").limit(count).collect()
+    """Unit reference points by dimension: vectors of the table picked by hash, random directions where there are too few.
+
+    Points lie apart.  If many lay within one group of near copies, noise would decide which are nearest to its vectors.
+    """
+    picked = vectors.orderBy(F.xxhash64("embedding"), "embedding").select("embedding").limit(count * CANDIDATES).collect()
     found: dict[int, list] = {}
     for row in picked:
         found.setdefault(len(row[0]), []).append(np.array(row[0], float))
-    return {size: _filled(np.array(points), count) for size, points in found.items()}
+    return {size: _filled(_spread(np.array(points), count), count) for size, points in found.items()}
+
+
+def _spread(points: np.ndarray, count: int) -> np.ndarray:
+    """The first ``count`` points that are not close to an earlier one."""
+    unit, chosen = _unit(points), []
+    for i in range(len(unit)):
+        if len(chosen) < count and (unit[chosen] @ unit[i] <= APART).all():
+            chosen.append(i)
+    return points[chosen]
 
 
 def _filled(points: np.ndarray, count: int) -> np.ndarray:

@@ -112,6 +112,17 @@ def test_vector_links_equal_all_cosines(spark):
     assert all(got[i]["n_links"] == 0 and got[i]["kept"] for i in range(301, 307))
 
 
+def test_vector_links_within_a_large_group_of_near_copies(spark):
+    random = np.random.default_rng(6)
+    vectors = random.standard_normal((900, 64))
+    vectors[::3] = vectors[0] + 0.12 * random.standard_normal((300, 64))
+    unit = vectors / np.linalg.norm(vectors, axis=1)[:, None]
+    near = (unit @ unit.T >= 0.98).sum() - len(unit)
+    rows = spark.createDataFrame([(i, v.tolist(), 0) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>, label int")
+    found = sum(r["n_links"] for r in embeddings.near_duplicates(rows).collect())
+    assert near > 50_000 and 0.98 * near <= found <= near
+
+
 def test_components_of_a_long_chain(spark):
     links = [(i, i + 1) for i in range(1, 60)] + [(80, 70), (70, 90), (5, 5), (None, 3)]
     got = {r["id"]: r["component"] for r in connected(spark.createDataFrame(links, "a long, b long")).collect()}
