@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ownership_spark.llm import bpe, embeddings, mixing, near_dedup, passages, quality, secrets, token_counts, token_files, url_filters
+from ownership_spark.llm import (
+    alignment, bpe, collocations, embeddings, languages, mixing, near_dedup, passages, quality, secrets, token_counts, token_files, url_filters,
+)
 from ownership_spark.sources.tables import read_table
 
 
@@ -56,3 +58,18 @@ def near_copies(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document without the passages that earlier ones hold."""
     return passages.without_repeats(read_table(spark, folder, "documents"))
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The phrases of each language whose words belong together most."""
+    return collocations.collocations(read_table(spark, folder, "documents"))
+
+
+def tokenizer_alignments(spark: SparkSession, folder: str) -> DataFrame:
+    """How two tokenizers' tokens go together in every document."""
+    return alignment.align_documents(read_table(spark, folder, "documents"))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's language by a model that has not seen a third of them."""
+    return languages.predict_held_out(read_table(spark, folder, "documents"))
