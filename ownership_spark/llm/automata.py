@@ -66,7 +66,7 @@ def build(vocabulary: pa.Array, labels: np.ndarray, weights: np.ndarray) -> Auto
     """The automaton of distinct sequences in ascending order; its vocabulary keeps only labels in use."""
     used = np.zeros(len(vocabulary), bool)
     used[labels] = True
-    labels = (np.cumsum(used) - 1)[labels]
+    labels = (np.cumsum(used, dtype=np.int32) - 1)[labels]
     new = np.zeros(labels.shape, bool)
     new[:, :1] = True
     new[:, 1:] = np.logical_or.accumulate(labels[:, 1:] != labels[:, :-1], axis=0)
@@ -91,7 +91,10 @@ def counted(vocabulary: pa.Array, labels: np.ndarray, weights: np.ndarray) -> Au
 
 def union(automata: list[Automaton]) -> Automaton:
     """One automaton with the sequences of all; the weights of equal ones are added up."""
-    vocabulary = pc.unique(pa.chunked_array([a.vocabulary for a in automata]))
-    vocabulary = vocabulary.take(pc.sort_indices(vocabulary))
-    labels = [pc.index_in(a.vocabulary, vocabulary).to_numpy().astype(np.int64)[a.sequences()] for a in automata]
-    return counted(vocabulary, np.concatenate(labels, axis=1), np.concatenate([a.weights for a in automata]))
+    names = pa.chunked_array([a.vocabulary for a in automata]).combine_chunks().dictionary_encode()
+    order = pc.sort_indices(names.dictionary)
+    rank = np.empty(len(order), np.int32)
+    rank[order.to_numpy()] = np.arange(len(order))
+    label = np.split(rank[names.indices.to_numpy()], np.cumsum([len(a.vocabulary) for a in automata])[:-1])
+    labels = np.concatenate([to[a.sequences()] for to, a in zip(label, automata)], axis=1)
+    return counted(names.dictionary.take(order), labels, np.concatenate([a.weights for a in automata]))

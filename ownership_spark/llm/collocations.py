@@ -39,7 +39,7 @@ REPLACED = 80
 BEST = 2000
 UNKNOWN = "und"
 # Text, in bytes, whose sequences are counted before any are sent on.
-SLICE_BYTES = 16 << 20
+SLICE_BYTES = 8 << 20
 # Sequences in one stored piece of a slice, and in a range that one task unites, on average.
 PIECE = 1 << 15
 RANGE = 1 << 20
@@ -79,9 +79,9 @@ def phrase_counts(texts: pa.Array, languages: pa.Array) -> automata.Automaton:
     encoded, spoken = words.dictionary_encode(), languages.dictionary_encode()
     names = pc.unique(pa.chunked_array([pa.array([""]), encoded.dictionary, spoken.dictionary]))
     names = names.take(pc.sort_indices(names))
-    label = lambda x: pc.index_in(x.dictionary, names).to_numpy().astype(np.int64)[x.indices.to_numpy()]
+    label = lambda x: pc.index_in(x.dictionary, names).to_numpy()[x.indices.to_numpy()]
     codes = label(encoded)
-    labels = np.zeros((LONGEST + 1, len(codes)), np.int64)
+    labels = np.zeros((LONGEST + 1, len(codes)), np.int32)
     labels[0] = label(spoken)[document]
     for i in range(LONGEST):
         labels[i + 1, :len(codes) - i] = np.where(piece[i:] == piece[:len(codes) - i], codes[i:], 0)
