@@ -151,7 +151,7 @@ def frequent_phrases(documents: DataFrame, least: int = LEAST_COUNT) -> DataFram
     def unite(rows: pa.Table) -> pa.Table:
         return _range_counts(automata.union([automata.unpack(x.as_py()) for x in rows.column("body")]), least)
 
-    ranges = pieces.select("body").mapInArrow(cut, "range int, body binary").groupBy("range")
+    ranges = pieces.select("body").mapInArrow(cut, "range int, body binary").repartition(len(bounds) + 1, "range").groupBy("range")
     found = ranges.applyInArrow(unite, "sequence array<string>, count long")
     total = found.groupBy("sequence").agg(F.sum("count").alias("count")).where((F.col("count") >= least) | (F.size("sequence") == 1))
     return total.select(F.col("sequence")[0].alias("lang"), F.slice("sequence", 2, LONGEST).alias("words"), "count")
