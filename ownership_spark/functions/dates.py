@@ -99,3 +99,27 @@ def coarsen_birth_date(c: Column | str) -> Column:
             )
         )
     )
+
+
+_INSTANT = r"^(\d{4}-\d{2}-\d{2})(?:[Tt ](\d{2}:\d{2})(:\d{2})?([.,]\d+)?\s?(?:[Zz]|([+-]\d{2})(?::?(\d{2}))?)?)?$"
+
+
+def instant(c: Column | str) -> Column:
+    """The instant of an ISO timestamp, in UTC when it names no offset; null when missing or unreadable."""
+    part = lambda i, default: F.coalesce(F.nullif(F.regexp_extract(c, _INSTANT, i), F.lit("")), F.lit(default))
+    c = F.col(c) if isinstance(c, str) else c
+    time = F.concat(part(2, "00:00"), part(3, ":00"), F.replace(part(4, ""), F.lit(","), F.lit(".")))
+    text = F.concat(F.regexp_extract(c, _INSTANT, 1), F.lit("T"), time, part(5, "+00"), F.lit(":"), part(6, "00"))
+    return F.when(c.rlike(_INSTANT), F.try_to_timestamp(text))
+
+
+def first_day(date: Column) -> Column:
+    """The first day that a normalised date of year, month or day precision allows; null when it names no real day."""
+    rest = F.when(F.length(date) == 4, "-01-01").when(F.length(date) == 7, "-01").otherwise("")
+    return F.when(date >= "0001", F.try_to_date(F.concat(date, rest), "yyyy-MM-dd"))
+
+
+def last_day(date: Column) -> Column:
+    """The last day that a normalised date of year, month or day precision allows; null when it names no real day."""
+    day = first_day(date)
+    return F.when(F.length(date) == 4, F.make_date(F.year(day), F.lit(12), F.lit(31))).when(F.length(date) == 7, F.last_day(day)).otherwise(day)

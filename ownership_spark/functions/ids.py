@@ -37,10 +37,14 @@ def relationship_key(subject: Column, party: Column) -> Column:
     return F.concat(subject, F.lit("-rel-"), party)
 
 
-def statement_id(cfg: PublicationConfig, record_id: Column) -> Column:
-    """Version-5 UUID (SHA-1, name-based) of ``record_id:date:new`` in the configured namespace."""
+def statement_id(cfg: PublicationConfig, record_id: Column, date: Column | None = None, status: Column | None = None) -> Column:
+    """Version-5 UUID (SHA-1, name-based) of ``record_id:date:status`` in the configured namespace.
+
+    The date is that of the publication and the status ``new`` unless given.
+    """
     ns = F.unhex(F.lit(cfg.statement_namespace.replace("-", "")))
-    name = F.encode(F.concat(record_id, F.lit(f":{cfg.publication_date}:new")), "UTF-8")
+    stamp = F.lit(f":{cfg.publication_date}:new") if date is None else F.concat(F.lit(":"), date, F.lit(":"), F.lit("new") if status is None else status)
+    name = F.encode(F.concat(record_id, stamp), "UTF-8")
     h = F.substring(F.sha1(F.concat(ns, name)), 1, 32)
     # Version nibble (hex digit 13) becomes 5; variant nibble (digit 17) gets the RFC 4122 bits.
     variant = F.translate(F.substring(h, 17, 1), "0123456789abcdef", "89ab89ab89ab89ab")

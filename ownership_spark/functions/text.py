@@ -49,3 +49,8 @@ def tokens(c: Column | str) -> Column:
 def first_non_blank(*cols: Column) -> Column:
     """The first value that is not blank, stripped; null when all are blank."""
     return F.coalesce(*[clean(c) for c in cols])
+
+
+def spaced_key(c: Column | str) -> Column:
+    """Stripped, lower-cased text with every run of Unicode white space as one space, for comparing names."""
+    return F.lower(F.regexp_replace(strip(c), _ANY_WS, " "))

@@ -97,7 +97,7 @@ def rejected_rows(df: DataFrame, source: str) -> DataFrame:
 COMPANY_COLUMNS = (
     "company_number", "jurisdiction_code", "name", "company_type", "incorporation_date", "dissolution_date",
     "current_status", "previous_names", "branch", "home_jurisdiction_code", "home_company_number",
-    "home_jurisdiction_company_number", "retrieved_at",
+    "home_jurisdiction_company_number", "native_company_number", "retrieved_at",
     *[f"registered_address{sep}{p}" for sep in (".", "_")
       for p in ("street_address", "locality", "region", "postal_code", "country")],
 )
@@ -154,6 +154,7 @@ def canonical_companies(raw: DataFrame) -> DataFrame:
         clean(_col(df, "branch")).alias("branch"),
         clean(_col(df, "home_jurisdiction_code")).alias("home_jurisdiction_code"),
         clean(_col(df, "home_company_number", "home_jurisdiction_company_number")).alias("home_company_number"),
+        clean(_col(df, "native_company_number")).alias("native_company_number"),
         clean(_col(df, "retrieved_at")).alias("retrieved_at"),
     )
 

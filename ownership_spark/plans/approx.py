@@ -30,14 +30,14 @@ def approx_top_positions(spark: SparkSession, folder: str, k: int = DEFAULT_TOP_
     Position texts are few, so the per-position counts are reduced map-side
     and exact; only the top ``k`` are kept.
     """
-    officers = Publication.from_folder(spark, folder).officers
+    officers = Publication.from_folder(spark, folder, ("officers",)).officers
     counts = officers.groupBy(lower_key(F.col("position")).alias("position")).agg(F.count(F.lit(1)).alias("rows"))
     return counts.orderBy(F.col("rows").desc(), F.col("position").asc_nulls_first()).limit(k)
 
 
 def approx_share_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """Per relationship type, the count and approximate quartiles and 90th percentile of exact shareholdings."""
-    rows = Publication.from_folder(spark, folder).relationship_rows
+    rows = Publication.from_folder(spark, folder, ("relationships",)).relationship_rows
     shares = rows.select(
         lower_key(F.col("relationship_type")).alias("relationship_type"),
         F.explode(F.filter("interests", lambda i: (i["type"] == "shareholding") & i["share"]["exact"].isNotNull())).alias("i"),

@@ -56,7 +56,7 @@ def _score(rows: DataFrame, fields: list[str]) -> DataFrame:
 
 def officer_identity_resolution(spark: SparkSession, folder: str) -> DataFrame:
     """For each officer row without a person identifier: the person it is resolved to, and the rule's accuracy."""
-    rows = Publication.from_folder(spark, folder).officer_rows.where(F.col("branch") == "person")
+    rows = Publication.from_folder(spark, folder, ("officers",)).officer_rows.where(F.col("branch") == "person")
     rows = rows.select(
         "file_name", "line_no", F.col("party_record_id").alias("record_id"), "person_uid",
         _name_key(F.col("full_name")).alias("_name"), F.col("birth_date_coarse").alias("_birth"),

@@ -7,20 +7,18 @@ pruning), exposed so each rule can be inspected and checked on its own.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ownership_spark.operators import statements as st
 from ownership_spark.operators.dedup import first_seen_keys
 from ownership_spark.plans.publish import Publication
+from ownership_spark.sources.tables import EXPORT_TABLES
 
 
 def _pub(spark: SparkSession, folder: str, *tables: str) -> Publication:
-    """The publication of ``folder``; ``tables`` names the inputs a job reads.
-
-    Per-row parts do not depend on which other tables are published.
-    """
-    return Publication.from_folder(spark, folder)
+    """The publication of the named tables of ``folder``, or of all three."""
+    return Publication.from_folder(spark, folder, tables or EXPORT_TABLES)
 
 
 def officer_interests(spark: SparkSession, folder: str) -> DataFrame:
@@ -76,16 +74,23 @@ def person_names(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def company_statement_columns() -> dict[str, Column]:
+    """What a company's entity statement says, by column, over company rows."""
+    renamed = {
+        "jurisdiction_code": "jurisdiction_iso", "dissolution_date": "dissolution_date_iso", "address": "addr_text",
+    }
+    names = (
+        "file_name", "line_no", "record_id", "statement_id", "declaration_subject", "entity_type", "entity_subtype", "name",
+        "jurisdiction_code", "jurisdiction_name", "identifier_id", "identifier_scheme", "identifier_scheme_name", "founding_date",
+        "dissolution_date", "address", "alternate_names", "is_component", "source_url",
+    )
+    return {n: F.col(renamed.get(n, n)) for n in names}
+
+
 def company_statements(spark: SparkSession, folder: str) -> DataFrame:
     """The full entity statement of every accepted company row, before deduplication."""
     rows = _pub(spark, folder, "companies").company_rows
-    return rows.select(
-        "file_name", "line_no", "record_id", "statement_id", "declaration_subject", "entity_type", "entity_subtype",
-        "name", F.col("jurisdiction_iso").alias("jurisdiction_code"), "jurisdiction_name", "identifier_id",
-        "identifier_scheme", "identifier_scheme_name", "founding_date",
-        F.col("dissolution_date_iso").alias("dissolution_date"), F.col("addr_text").alias("address"),
-        "alternate_names", "is_component", "source_url",
-    )
+    return rows.select(*[c.alias(n) for n, c in company_statement_columns().items()])
 
 
 def corporate_officer_statements(spark: SparkSession, folder: str) -> DataFrame:

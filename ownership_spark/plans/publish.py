@@ -18,9 +18,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ownership_spark.config import FIXED_CONFIG, PublicationConfig
+from ownership_spark.functions.ids import company_key
 from ownership_spark.functions.places import nationality_lookup
 from ownership_spark.operators import statements as st
-from ownership_spark.operators.dedup import first_seen
+from ownership_spark.operators.dedup import ORDER, first_seen
 from ownership_spark.operators.prune import prune_json
 from ownership_spark.operators.ingest import (
     canonical_companies,
@@ -170,6 +171,51 @@ class Publication:
         """Every published statement in the statement-frame schema."""
         return union_all([self.kept, self.edges])
 
+    @cached_property
+    def appointments(self) -> DataFrame | None:
+        """Officers with keys, branch and interest, without the parts of their own statements."""
+        return None if self.officers is None else st.officer_rows(self.spark, self.officers, self.cfg)
+
+    @cached_property
+    def parties(self) -> DataFrame:
+        """``record_id, record_type, name`` of each published entity and person; a person without a name has none.
+
+        The records are those of ``kept``, found without building their statements.
+        """
+        entity, place = F.lit("entity").alias("record_type"), ["file_name", "line_no"]
+        frames = []
+        if self.companies is not None:
+            key = company_key(self.cfg, F.col("jurisdiction_code"), F.col("company_number"))
+            frames.append(self.companies.select(F.lit(1).alias("phase"), *place, F.lit(0).alias("slot"), key.alias("record_id"), entity, "name"))
+        if self.appointments is not None:
+            person = F.col("branch") == "person"
+            kind, name = F.when(person, "person").otherwise("entity"), F.when(person, F.col("full_name")).otherwise(F.coalesce("full_name", F.lit("")))
+            frames.append(self.appointments.select(F.lit(2).alias("phase"), *place, F.lit(0).alias("slot"), F.col("party_record_id").alias("record_id"), kind.alias("record_type"), name.alias("name")))
+        if self.relationship_rows is not None:
+            end = lambda slot, e: F.struct(F.lit(slot).alias("slot"), F.col(f"{e}_record_id").alias("record_id"), entity, F.coalesce(f"{e}_name", F.lit("")).alias("name"))
+            frames.append(self.relationship_rows.select(F.lit(3).alias("phase"), *place, F.inline(F.array(end(0, "subject"), end(1, "object")))))
+        return first_seen(union_all(frames)).drop(*ORDER)
+
+    @cached_property
+    def interests(self) -> DataFrame | None:
+        """Every interest in a relationship statement: ``subject, interested_party, interest_type, share, start_date, end_date``.
+
+        ``share`` is the exact or the greatest share stated.  The table is written
+        once: classified positions are then not worked out again for each use.
+        """
+        frames = []
+        if self.appointments is not None:
+            ends = [F.col("company_record_id").alias("subject"), F.col("party_record_id").alias("interested_party")]
+            dates = [F.col(f"{d}_iso").alias(d) for d in ("start_date", "end_date")]
+            frames.append(self.appointments.select(*ends, "interest_type", F.lit(None).cast("double").alias("share"), *dates))
+        if self.relationship_rows is not None:
+            rows = self.relationship_rows.select("subject_record_id", "object_record_id", F.explode("interests").alias("i"))
+            frames.append(rows.select(
+                F.col("subject_record_id").alias("subject"), F.col("object_record_id").alias("interested_party"), F.col("i.type").alias("interest_type"),
+                F.greatest("i.share.exact", "i.share.maximum").alias("share"), F.col("i.startDate").alias("start_date"), F.col("i.endDate").alias("end_date"),
+            ))
+        return written(union_all(frames), "interests") if frames else None
+
     def write_once(self) -> "Publication":
         """Writes the statements beside the checkpoints, so that several reports on them build them only once."""
         self.kept = written(self.kept, "parties")
