@@ -80,8 +80,12 @@ def words_taken(documents: DataFrame) -> DataFrame:
 
 
 def mixed(documents: DataFrame) -> DataFrame:
-    """The mix itself: every document as often as it stands in the mix, with its columns."""
-    rows = written(documents.select(F.struct(*documents.columns).alias("document"), F.monotonically_increasing_id().alias("doc_id")), "mix-input")
+    """The mix itself: every document as often as it stands in the mix, with its columns.
+
+    Rows are ranked by what they hold, so the same rows in other partitions give the same mix.
+    """
+    place = F.struct("doc_id", F.xxhash64("text", "source").alias("hash"), F.monotonically_increasing_id().alias("row"))
+    rows = written(documents.select(F.struct(*documents.columns).alias("document"), place.alias("doc_id")), "mix-input")
     copies = copies_in_mix(rows.select("doc_id", "document.source", "document.text")).where("copies > 0").select("doc_id", "copies")
-    again = rows.join(copies, "doc_id").select("document", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))))
+    again = rows.withColumn("row", F.col("doc_id.row")).join(copies.select("copies", "doc_id.row"), "row").select("document", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))))
     return again.select("document.*")

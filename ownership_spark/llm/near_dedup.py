@@ -5,7 +5,10 @@ the two smallest of the document's five-word sequences, numbered where they
 occur more than once, and keeps them in the order of the text.  Two documents
 agree in a sketch about as often as they share their sequences in the same
 order, so copies with scattered edits agree in some, while a shared passage or
-the same words in another order seldom suffice.
+the same words in another order seldom suffice.  Documents that share 80% or
+more of their five-word sequences are all but sure to agree in one.  Below that
+limit copies may go unseen, the more so the less they share: of those with one
+word in ten changed about a tenth do.
 
 Documents that agree in a sketch form a group, and each is compared with the
 group's first.  This connects most copies.  In groups that still fall into
@@ -302,9 +305,10 @@ def _remaining_links(members: DataFrame, texts: DataFrame, links: DataFrame, lea
 def near_duplicates(documents: DataFrame, least: float = SIMILARITY) -> DataFrame:
     """``doc_id, component_id, kept`` of every document: its group's least ``doc_id``, and whether that is its own.
 
-    Documents are near copies if aligning their words leaves the share
-    ``least`` of the longer one unchanged; copies of copies belong to the same
-    group.  Documents that differ in white space only are copies.  Null, empty
+    Documents are near copies if they share 80% of their five-word sequences
+    and aligning their words leaves the share ``least`` of the longer one
+    unchanged; many that share fewer sequences are found as well.  Copies of
+    copies belong to the same group.  Documents that differ in white space only are copies.  Null, empty
     and blank texts are nobody's copies.  Rows that share a ``doc_id`` are one
     document; rows without one are left out.
     """
@@ -330,8 +334,8 @@ def near_duplicates(documents: DataFrame, least: float = SIMILARITY) -> DataFram
 
 def keep_one_of_each(documents: DataFrame) -> DataFrame:
     """One document of each group of near copies, with its columns; rows without a ``doc_id`` all stay."""
-    kept = near_duplicates(documents).where("kept").select(F.col("doc_id").alias("_kept"))
-    rows = documents.join(kept, F.col("doc_id") == F.col("_kept"), "left").where("_kept is not null or doc_id is null")
-    same = Window.partitionBy("_kept").orderBy("_kept")
-    rows = rows.withColumn("_again", F.when(F.col("_kept").isNotNull(), F.row_number().over(same)).otherwise(1))
-    return rows.where("_again = 1").select(*documents.columns)
+    kept = near_duplicates(documents).where("kept").select("doc_id")
+    rows = documents.select(F.struct(*documents.columns).alias("document"), "doc_id")
+    again = F.row_number().over(Window.partitionBy("doc_id").orderBy("doc_id"))
+    firsts = rows.join(kept, "doc_id", "left_semi").withColumn("again", again).where("again = 1")
+    return firsts.select("document.*").unionByName(rows.where("doc_id is null").select("document.*"))

@@ -86,7 +86,10 @@ def measured(documents: DataFrame) -> DataFrame:
 
 def cascade_order(documents: DataFrame, rules: list[Rule], sample: int = SAMPLE_DOCUMENTS) -> list[Rule]:
     """The rules by how much they reject per second, estimated on some of the documents."""
-    some = written(measured(documents.select("text").limit(sample)), "rule-sample")
+    # A narrow range of hashes comes first: a limit alone would send that many texts from every partition.
+    share = min(1.0, 2 * sample / max(1, documents.count()))
+    some = documents.select("text").where(F.pmod(F.xxhash64("text"), F.lit(1 << 30)) < int(share * (1 << 30)))
+    some = written(measured(some.limit(sample)), "rule-sample")
     worth = {}
     for rule in rules:
         begun = time.perf_counter()

@@ -2,13 +2,17 @@
 
 Long tokens that no pattern names are put through a battery of tests in the
 alphabet that they seem to be encoded in.  A chi-squared test measures how far
-the use of the alphabet is from uniform; the runs test and the test of serial
-correlation rule out sequences such as ``abcdef`` or ``0101``.  An ordinary
-word or number uses few symbols often, the more clearly so the longer it is;
-the chance that such a token looks as uniform as this one is its p-value.
-Over all tokens of the corpus the share of false finds is then controlled
-(Benjamini and Hochberg), with the p-values counted in narrow steps, so that no
-ranking of single tokens is needed.
+the use of the alphabet is from uniform: ordinary words and numbers use few
+symbols often.  A runs test counts how often capitals, small letters and digits
+take turns: in ordinary tokens they keep together.  The chances that an
+ordinary token looks as random as this one in both tests are combined to its
+p-value (Fisher).  Runs and serial correlation of the symbols' values rule out
+sequences such as ``abcdef`` or ``0101``.
+
+The share of false finds is then controlled (Benjamini and Hochberg) among
+tokens of the same encoding and about the same length, so that short tokens,
+which tell less, do not hide long ones.  The p-values are counted in narrow
+steps; no ranking of single tokens is needed.
 
 Places are in characters (code points), the end exclusive.  Everything runs in
 Spark's own functions.
@@ -41,6 +45,10 @@ ENCODINGS = (
 FALSE_SHARE = 0.01
 MAX_Z = 3.3
 STEPS = 50
+# How often the next character of an ordinary token is of another class.
+TURNS = 0.2
+# Lengths are told apart in steps of so many characters, up to so many steps.
+LENGTH_STEP, LENGTHS = 8, 12
 
 _SPAN = "array<struct<kind:string,start:int,end:int>>"
 
@@ -103,9 +111,12 @@ def randomness(token: Column) -> Column:
                 serial = products / ((size * size - 1) / 12) / F.sqrt(n - 1)
                 return (F.abs(runs) < MAX_Z) & (F.abs(serial) < MAX_Z)
 
-            # The normal tail is at most half of exp(-z * z / 2).
-            tail = (ordinary * ordinary / 2 + F.log(F.lit(2.0))) / F.log(F.lit(10.0))
-            return F.when((ordinary < 0) & (n > 2) & let(values, sequence), tail).otherwise(0.0)
+            # Natural logarithms: the normal tail is at most half of exp(-z * z / 2), the binomial one that of Chernoff's bound.
+            even_tail = ordinary * ordinary / 2 + F.log(F.lit(2.0))
+            share = F.least((F.regexp_count(F.translate(t, "+/", ""), F.lit("[A-Z]+|[a-z]+|[0-9]+")) - 1) / (n - 1), F.lit(0.999))
+            bound = (n - 1) * (share * F.log(share / TURNS) + (1 - share) * F.log((1 - share) / (1 - TURNS)))
+            both = even_tail + F.when(share > TURNS, bound).otherwise(0.0)
+            return F.when((ordinary < 0) & (n > 2) & let(values, sequence), (both - F.log(1 + both)) / F.log(F.lit(10.0))).otherwise(0.0)
 
         return let(text, score)
 
@@ -123,14 +134,21 @@ def _text_of(spans: Column) -> Column:
     return F.array_join(F.transform(ordered, lambda s: F.concat_ws(":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))), ",")
 
 
-def _threshold(tested: DataFrame) -> DataFrame:
-    """One row: the least score at which the expected share of false finds is within the limit."""
-    steps = tested.select(F.explode("tokens").alias("t")).groupBy(F.floor(F.col("t.score") * STEPS).alias("step")).agg(F.count(F.lit(1)).alias("n"))
+def _group(token: Column) -> Column:
+    """A number for the token's encoding and length; false finds are controlled among tokens that share it."""
+    encoding = F.when(token.rlike(ENCODINGS[0][0]), 0).when(token.rlike(ENCODINGS[1][0]), 1).otherwise(2)
+    return encoding * LENGTHS + F.least(F.floor(F.char_length(token) / LENGTH_STEP), F.lit(LENGTHS - 1)).cast("int")
+
+
+def _thresholds(tested: DataFrame) -> DataFrame:
+    """One row: for each group the least score at which the expected share of false finds is within the limit."""
+    steps = tested.select(F.explode("tokens").alias("t")).groupBy("t.group", F.floor(F.col("t.score") * STEPS).alias("step")).agg(F.count(F.lit(1)).alias("n"))
     # Scores are at most a few hundred, so there are few steps however many tokens there are.
-    above = Window.orderBy(F.desc("step"))
-    finds = steps.select("step", F.sum("n").over(above).alias("finds"), F.sum("n").over(Window.partitionBy()).alias("tests"))
+    above = Window.partitionBy("group").orderBy(F.desc("step"))
+    finds = steps.select("group", "step", F.sum("n").over(above).alias("finds"), F.sum("n").over(Window.partitionBy("group")).alias("tests"))
     false = F.col("tests") * F.pow(F.lit(10.0), -F.col("step") / STEPS)
-    return finds.agg(F.coalesce(F.min(F.when(false <= FALSE_SHARE * F.col("finds"), F.col("step") / STEPS)), F.lit(float("inf"))).alias("least"))
+    least = finds.where(false <= FALSE_SHARE * F.col("finds")).groupBy("group").agg(F.min(F.col("step") / STEPS).alias("least"))
+    return least.agg(F.map_from_entries(F.collect_list(F.struct("group", "least"))).alias("least"))
 
 
 def find_secrets(documents: DataFrame, *keep: str) -> DataFrame:
@@ -146,10 +164,10 @@ def find_secrets(documents: DataFrame, *keep: str) -> DataFrame:
     tokens = F.when(text.rlike(TOKEN), _places(text, TOKEN, mixed)).otherwise(F.array().cast("array<struct<start:int,end:int,match:string>>"))
     found = documents.select("doc_id", *keep, base.alias("base"), tokens.alias("tokens"))
     clear = lambda t: ~F.exists("base", lambda b: (b["start"] < t["end"]) & (t["start"] < b["end"]))
-    scored = F.transform(F.filter("tokens", clear), lambda t: F.struct(t["start"].alias("start"), t["end"].alias("end"), randomness(t["match"]).alias("score")))
+    scored = F.transform(F.filter("tokens", clear), lambda t: F.struct(t["start"].alias("start"), t["end"].alias("end"), randomness(t["match"]).alias("score"), _group(t["match"]).alias("group")))
     tested = written(found.withColumn("tokens", scored), "secrets")
-    more = F.transform(F.filter("tokens", lambda t: t["score"] >= F.col("least")), lambda t: F.struct(F.lit(RANDOM).alias("kind"), t["start"].alias("start"), t["end"].alias("end")))
-    return tested.crossJoin(F.broadcast(_threshold(tested))).select("doc_id", *keep, "base", F.concat("base", more).alias("spans"))
+    more = F.transform(F.filter("tokens", lambda t: F.coalesce(t["score"] >= F.try_element_at("least", t["group"]), F.lit(False))), lambda t: F.struct(F.lit(RANDOM).alias("kind"), t["start"].alias("start"), t["end"].alias("end")))
+    return tested.crossJoin(F.broadcast(_thresholds(tested))).select("doc_id", *keep, "base", F.concat("base", more).alias("spans"))
 
 
 def secret_digests(documents: DataFrame) -> DataFrame:

@@ -1,11 +1,11 @@
 """Allows or blocks web pages: by rules for hosts and paths, else by their host's standing in the link graph.
 
-Hosts are linked by the absolute links on their pages, and each host with the
+Hosts are linked by the links between them on their pages, and each host with the
 domain that it belongs to if that has pages too.  Trust starts at hosts where
 rules allow most pages and flows along the links (personalised PageRank).
 Distrust starts at hosts where rules block most pages and flows against the
-links, to those who link there.  A page without a rule is blocked if its host is distrusted more than
-trusted by a margin.
+links, to those who link there.  A page without a rule is blocked if its host
+is distrusted more than trusted by a margin.
 """
 
 from __future__ import annotations
@@ -19,15 +19,15 @@ from ownership_spark.session import written
 
 # Host and path of each rule, and its verdict.
 RULES = (("net", "/", "block"), ("example.net", "/en/", "allow"), ("example.com", "/de/", "block"), ("org", "/fr/", "allow"))
-# Share of the score that flows on along links, and the rounds after which the rest is small.
+# Share of the score that flows on along links, and how much of it may still be on its way at the end.
 FLOW = 0.6
-ROUNDS = 8
+REST = 1e-4
 # How much more distrust than trust blocks a host; both sum to one over all hosts.
 MARGIN = 0.0
 
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 _URL = r"(?s)^.*?://([^/?#]*)([^?#]*)"
-_LINK = r"""(?i)\s(?:href|src)\s*=\s*["']?[a-z][a-z0-9+.-]*://([^/?#"'\s>]+)"""
+_LINK = r"""(?i)\s(?:href|src)\s*=\s*["']?(?:[a-z][a-z0-9+.-]*:)?//([^/?#"'\s>]+)"""
 
 
 def host_of(url: Column) -> Column:
@@ -50,7 +50,7 @@ def _rule(host: Column, path: Column, rules) -> Column:
 
 def _edges(pages: DataFrame, hosts: DataFrame) -> DataFrame:
     """``kind, a, b, share``: how the score of host ``a`` is dealt out to ``b``, for trust and for distrust."""
-    links = pages.where(F.contains("html", F.lit("://"))).select(F.col("host").alias("a"), F.explode(F.regexp_extract_all("html", F.lit(_LINK), F.lit(1))).alias("b"))
+    links = pages.where(F.contains("html", F.lit("//"))).select(F.col("host").alias("a"), F.explode(F.regexp_extract_all("html", F.lit(_LINK), F.lit(1))).alias("b"))
     links = links.select("a", F.translate("b", _UPPER, _LOWER).alias("b")).groupBy("a", "b").agg(F.count(F.lit(1)).alias("n"))
     # A host's domain is what follows its first label.
     domains = hosts.select(F.col("host").alias("a"), F.regexp_extract("host", r"^[^.]+\.(.+\..+)$", 1).alias("b"), F.lit(1).cast("long").alias("n"))
@@ -63,17 +63,21 @@ def _edges(pages: DataFrame, hosts: DataFrame) -> DataFrame:
     return ways.join(totals, ["kind", "a"]).select("kind", "a", "b", (F.col("n") / F.col("total")).alias("share"))
 
 
-def host_standing(pages: DataFrame, hosts: DataFrame, rounds: int = ROUNDS, flow: float = FLOW) -> DataFrame:
-    """``host, trust, distrust`` of every host that scores, with ``allowed`` and ``blocked`` of ``hosts`` as seeds."""
+def host_standing(pages: DataFrame, hosts: DataFrame, flow: float = FLOW, rest: float = REST) -> DataFrame:
+    """``host, trust, distrust`` of every host that scores, with ``allowed`` and ``blocked`` of ``hosts`` as seeds.
+
+    Scores flow on until they reach no new host and change by ``rest`` at most.
+    """
     edges = written(_edges(pages, hosts), "host-shares")
     seeds = hosts.select("host", F.explode(F.create_map(F.lit("trust"), "allowed", F.lit("distrust"), "blocked")).alias("kind", "n")).where("n > 0")
     totals = seeds.groupBy("kind").agg(F.sum("n").alias("total"))
     seeds = written(seeds.join(F.broadcast(totals), "kind").select("kind", "host", (F.col("n") / F.col("total")).alias("score")), "host-seeds")
-    scores = seeds
-    for _ in range(rounds):
+    scores, moving, before, reached = seeds, 1.0, 0, seeds.count()
+    while reached > before or (moving > rest and reached):
         passed = scores.join(edges, (scores.kind == edges.kind) & (scores.host == edges.a)).select(edges.kind, F.col("b").alias("host"), (F.col("score") * F.col("share") * flow).alias("score"))
         kept = seeds.withColumn("score", F.col("score") * (1 - flow))
         scores = written(kept.unionByName(passed).groupBy("kind", "host").agg(F.sum("score").alias("score")), "host-scores")
+        moving, before, reached = moving * flow, reached, scores.count()
     of = lambda kind: F.coalesce(F.sum(F.when(F.col("kind") == kind, F.col("score"))), F.lit(0.0)).alias(kind)
     return scores.groupBy("host").agg(of("trust"), of("distrust"))
 

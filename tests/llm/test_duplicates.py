@@ -52,8 +52,21 @@ def test_near_copies_are_grouped_and_others_left_alone(spark):
     got = {r["doc_id"]: r for r in near_dedup.near_duplicates(spark.createDataFrame([*rows, *odd], "doc_id long, text string")).collect()}
     assert {i: got[i]["component_id"] for i in group} == {i: 4 * g for i, g in group.items()}
     assert {i: got[i]["component_id"] for i in range(100, 106)} == {100: 100, 101: 101, 102: 102, 103: 103, 104: 103, 105: 105}
-    kept = near_dedup.keep_one_of_each(spark.createDataFrame([(*r, "x") for r in [*rows, *odd]], "doc_id long, text string, component_id string"))
-    assert kept.columns == ["doc_id", "text", "component_id"] and kept.count() == 12 + 5 + 1
+    kept = near_dedup.keep_one_of_each(spark.createDataFrame([(*r, "x", 1) for r in [*rows, *odd]], "doc_id long, text string, component_id string, _kept int"))
+    assert kept.columns == ["doc_id", "text", "component_id", "_kept"] and kept.count() == 12 + 5 + 1
+
+
+def test_copies_that_share_most_sequences_meet():
+    random = np.random.default_rng(9)
+    met = []
+    while len(met) < 400:  # pairs whose five-word sequences are 80% to 85% the same
+        hashes = random.integers(1, 1 << 62, 300).astype(np.uint64)
+        copy = np.where(random.random(300) < 0.022, random.integers(1, 1 << 62, 300).astype(np.uint64), hashes)
+        one, other = (set(near_dedup.word_sequences(x, np.array([0, 300]), near_dedup.SEQUENCE)[0].tolist()) for x in (hashes, copy))
+        if 0.8 <= len(one & other) / len(one | other) <= 0.85:
+            both = near_dedup.sketches(np.concatenate((hashes, copy)), np.array([0, 300, 600]))
+            met.append((both[0] == both[1]).any())
+    assert np.mean(met) > 0.99
 
 
 def test_copies_meet_whatever_comes_first_in_their_group(spark, monkeypatch):

@@ -76,3 +76,35 @@ def test_longest_rule_wins_and_distrust_spreads_to_those_who_link(spark):
     assert got[1] == ("www.example.net", "/en/1", "example.net/en/", "allow") and got[2][2:] == ("net/", "block")
     assert got[4][2:] == (None, "block") and got[5][2:] == (None, "allow")
     assert got[6] == got[7] == ("", "", None, "allow") and got[8][2:] == ("org/fr/", "allow") and got[9][2:] == (None, "allow")
+
+
+def test_bare_keys_are_found_among_ordinary_tokens(spark):
+    # Keys and tokens are invented: slugs, paths, joined words and numbered names, with few keys of several lengths among them.
+    pick = random.Random(11)
+    word = lambda: "".join(pick.choices("etaoinshrdlucmfwypvbgk", [12, 9, 8, 8, 7, 7, 6, 6, 6, 4, 4, 3, 3, 2, 2, 2, 2, 2, 1, 1, 2, 1], k=pick.randint(3, 9)))
+    joined = [lambda w: "-".join(w), lambda w: "/".join(w), lambda w: "_".join(w), lambda w: "".join(x.capitalize() for x in w), lambda w: "".join(w)]
+    ordinary = [pick.choice(joined)([word() for _ in range(pick.randint(4, 7))]) + str(pick.randint(0, 99_999)) for _ in range(20_000)]
+    alphabet = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789"
+    keys = ["".join(pick.choices(alphabet, k=k)) for k in (24, 32, 40) for _ in range(20)]
+    texts = [" ".join(ordinary[i:i + 20]) for i in range(0, 20_000, 20)] + [f"see {key} here" for key in keys]
+    rows = secrets.secret_digests(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    found = {r["doc_id"]: r["spans"] for r in rows if "random" in r["spans"]}
+    lengths = [len(keys[i - 1000]) for i in found if i >= 1000]
+    assert lengths.count(24) >= 10 and lengths.count(32) >= 16 and lengths.count(40) == 20
+    assert sum(i < 1000 for i in found) <= 1
+
+
+def test_the_mix_does_not_depend_on_partitions(spark):
+    pick = random.Random(12)
+    rows = [(pick.randint(0, 400), "w " * pick.randint(0, 9), pick.choice(["a", "b", None])) for _ in range(1500)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    one, other = (sorted(map(str, mixing.mixed(d).collect())) for d in (documents.repartition(3), documents.repartition(7, "text")))
+    assert one == other and len(one) > 1500
+
+
+def test_distrust_reaches_hosts_far_from_any_rule(spark):
+    # Twelve hosts link on to each other, the last to a blocked one; another links nowhere.
+    link = lambda i: f'<a href="//h{i + 1}.example/x">' if i < 12 else '<a href="http://bad.net/">'
+    rows = [(i, f"https://h{i}.example/", link(i)) for i in range(13)] + [(20, "http://bad.net/a", ""), (21, "http://alone.example/", "<p>"), (22, None, None)]
+    got = {r["page_id"]: r["verdict"] for r in url_filters.judge_pages(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert got == {**dict.fromkeys(range(13), "block"), 20: "block", 21: "allow", 22: "allow"}
