@@ -5,7 +5,9 @@ null.  Pruning walks the schema: each struct keeps its non-null pruned
 fields, each array its non-null pruned items, and a struct or array left
 empty becomes null in turn.  ``to_json`` then leaves out the null fields.
 ``''``, ``false`` and ``0`` are values and stay.  Everything is a column
-expression, so pruning runs inside the task that builds the statement.
+expression, so pruning runs inside the task that builds the statement.  The
+expressions are written as SQL text, which Spark takes in one call; built field
+by field they would take seconds to plan.
 """
 
 from __future__ import annotations
@@ -15,41 +17,42 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
-def _pruned(c: Column, dt: T.DataType) -> tuple[Column, Column]:
-    """``(value, removed)``: the pruned value (null when nothing is left) and how many paths it loses.
+def _left(c: str, dt: T.DataType, depth: int = 0) -> str:
+    """SQL that tells whether pruning leaves anything of ``c``; never null."""
+    if isinstance(dt, T.StructType):
+        return "(" + " OR ".join(["false", *(_left(f"{c}.`{f.name}`", f.dataType, depth) for f in dt.fields)]) + ")"
+    if isinstance(dt, T.ArrayType):
+        return f"coalesce(exists({c}, item{depth} -> {_left(f'item{depth}', dt.elementType, depth + 1)}), false)"
+    return f"{c} IS NOT NULL"
+
 
-    ``removed`` counts the field itself when it is null or ends up empty,
-    plus every path removed inside it.
-    """
+def _value(c: str, dt: T.DataType, depth: int = 0) -> str:
+    """SQL for the pruned value of ``c``, null when nothing is left."""
     if isinstance(dt, T.StructType):
-        kids = [(f.name, *_pruned(c[f.name], f.dataType)) for f in dt.fields]
-        any_left = F.lit(False)
-        for _, v, _ in kids:
-            any_left = any_left | v.isNotNull()
-        value = F.when(c.isNotNull() & any_left, F.struct(*[v.alias(n) for n, v, _ in kids]))
-        inner = sum((r for _, _, r in kids), F.lit(0))
-    elif isinstance(dt, T.ArrayType):
-        def item_value(e: Column) -> Column:
-            return _pruned(e, dt.elementType)[0]
+        fields = ", ".join(f"{_value(f'{c}.`{f.name}`', f.dataType, depth)} AS `{f.name}`" for f in dt.fields)
+        return f"if({_left(c, dt, depth)}, struct({fields}), null)"
+    if isinstance(dt, T.ArrayType):
+        item = f"item{depth}"
+        kept = f"filter({c}, {item} -> {_left(item, dt.elementType, depth + 1)})"
+        return f"if({_left(c, dt, depth)}, transform({kept}, {item} -> {_value(item, dt.elementType, depth + 1)}), null)"
+    return c
 
-        def item_removed(e: Column) -> Column:
-            return _pruned(e, dt.elementType)[1]
 
-        kept = F.filter(F.transform(c, item_value), lambda e: e.isNotNull())
-        value = F.when(c.isNotNull() & (F.size(kept) > 0), kept)
-        inner = F.aggregate(F.transform(c, item_removed), F.lit(0), lambda acc, r: acc + r)
+def _removed(c: str, dt: T.DataType, depth: int = 0) -> str:
+    """SQL for the number of paths that ``c`` loses: every one inside it, and itself when nothing is left."""
+    if isinstance(dt, T.StructType):
+        inside = " + ".join(["0", *(_removed(f"{c}.`{f.name}`", f.dataType, depth) for f in dt.fields)])
+    elif isinstance(dt, T.ArrayType):
+        inside = f"aggregate({c}, 0, (sum{depth}, item{depth}) -> sum{depth} + {_removed(f'item{depth}', dt.elementType, depth + 1)})"
     else:
-        return c, F.when(c.isNull(), F.lit(1)).otherwise(F.lit(0))
-    removed = F.when(c.isNull(), F.lit(1)).otherwise(inner + F.when(value.isNull(), F.lit(1)).otherwise(F.lit(0)))
-    return value, removed
+        return f"int({c} IS NULL)"
+    return f"if({c} IS NULL, 1, {inside} + int(NOT {_left(c, dt, depth)}))"
 
 
 def pruned_column(df: DataFrame, column: str) -> tuple[Column, Column]:
     """The pruned value of a struct column and the number of paths removed inside it."""
-    dt = df.schema[column].dataType
-    value, removed = _pruned(F.col(column), dt)
-    inside = removed - F.when(value.isNull(), F.lit(1)).otherwise(F.lit(0))
-    return value, inside
+    dt, c = df.schema[column].dataType, f"`{column}`"
+    return F.expr(_value(c, dt)), F.expr(f"{_removed(c, dt)} - int(NOT {_left(c, dt)})")
 
 
 def prune_json(df: DataFrame, column: str) -> DataFrame:
