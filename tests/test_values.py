@@ -8,7 +8,7 @@ from ownership_spark.config import FIXED_CONFIG, PublicationConfig
 from ownership_spark.functions.classify import with_entity_type, with_interest_type
 from ownership_spark.functions.dates import coarsen_birth_date, normalize_date
 from ownership_spark.functions.ids import statement_id
-from ownership_spark.functions.places import nationality_lookup, with_country, with_jurisdiction, with_scheme
+from ownership_spark.functions.places import nationality_lookup, with_country, with_jurisdiction, with_nationalities, with_scheme
 from ownership_spark.functions.text import clean, strip
 
 
@@ -119,3 +119,10 @@ def test_statement_id_is_uuid5(spark):
     got = dict(df.select("v", statement_id(FIXED_CONFIG, F.col("v"))).collect())
     for n in names:
         assert got[n] == str(uuid.uuid5(ns, f"{n}:{FIXED_CONFIG.publication_date}:new"))
+
+
+def test_officers_are_not_dealt_by_nationality(spark):
+    # Most officers share one nationality or have none, so that one task would get them all.
+    officers = spark.range(2_000_000).select("id", F.when(F.col("id") % 2 == 0, F.lit("French")).alias("nationality"))
+    plan = with_nationalities(spark, officers, "nationality")._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
