@@ -48,6 +48,19 @@ def test_no_documents_have_no_phrases(spark):
     assert collocations.collocations(spark.createDataFrame([], "text string, lang string")).collect() == []
 
 
+def test_counting_takes_little_more_memory_than_the_text():
+    import tracemalloc
+
+    import pyarrow as pa
+
+    text = " ".join(["x" * 50] * 40_000)
+    tracemalloc.start()
+    collocations.phrase_counts(pa.array([text]), pa.array(["en"]))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 10 * len(text)
+
+
 def test_automata_keep_and_add_sequences():
     import numpy as np
     import pyarrow as pa
