@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from ownership_spark.operators.ingest import source_rows
 from ownership_spark.operators.ordinal import ordinal_within
 from ownership_spark.sources.api_json import response_reasons
 from ownership_spark.sources.csv_files import profile_files
@@ -17,6 +18,16 @@ def test_ranks_cover_every_row_of_many_tasks(spark):
     assert ranked.withColumn("e", expected).agg(F.count(F.lit(1)), F.count_if(F.col("rank") == F.col("e"))).first() == (1_200_000, 1_200_000)
 
 
+def test_copies_are_removed_without_moving_other_rows(spark):
+    task = F.spark_partition_id().cast("string")
+    rows = spark.range(0, 4000, 1, 4).select(F.lit("a.csv").alias("file_name"), (F.col("id") % 3999).alias("line_no"), task.alias("company_number"), F.lit("x").alias("name"))
+    again = [("a.csv", 5, "0", "x"), ("a.csv", 6, "0", "x"), ("a.csv", 6, "0", "y"), (None, 1, "0", "z"), (None, 1, "0", "z")]
+    again = spark.createDataFrame(again, "file_name string, line_no long, company_number string, name string")
+    got = source_rows(rows.union(again), "companies").withColumn("task", task).collect()
+    assert len(got) == 4000 + 2  # lines 0 and 6 have two texts each, and the rows without a file name are equal
+    assert all(r["task"] == r["company_number"] for r in got if r["file_name"] and r["line_no"] not in (0, 5, 6))
+
+
 def test_profile_tells_latin_1_from_utf_8(spark, tmp_path):
     (tmp_path / "a.csv").write_bytes("name;town\nZoë;Århus\n".encode("latin-1"))
     (tmp_path / "b.csv").write_bytes("name,town\nZoë,�\n".encode())
