@@ -28,6 +28,13 @@ def test_copies_are_removed_without_moving_other_rows(spark):
     assert all(r["task"] == r["company_number"] for r in got if r["file_name"] and r["line_no"] not in (0, 5, 6))
 
 
+def test_rows_that_only_share_their_line_number_stay_in_place(spark):
+    task = F.spark_partition_id().cast("string")
+    rows = spark.range(0, 4000, 1, 4).select(F.lit("a.csv").alias("file_name"), (F.col("id") % 10).alias("line_no"), task.alias("company_number"), F.col("id").cast("string").alias("name"))
+    got = source_rows(rows, "companies").withColumn("task", task).collect()
+    assert len(got) == 4000 and all(r["task"] == r["company_number"] for r in got)
+
+
 def test_profile_tells_latin_1_from_utf_8(spark, tmp_path):
     (tmp_path / "a.csv").write_bytes("name;town\nZoë;Århus\n".encode("latin-1"))
     (tmp_path / "b.csv").write_bytes("name,town\nZoë,�\n".encode())
