@@ -161,6 +161,17 @@ def test_dangling_and_rules(spark):
     assert "empty_container" not in rules and "statement_id_length" not in rules
 
 
+def test_repeated_statement_ids_are_found_without_moving_statements(spark, capsys):
+    again = officers(spark).where("id = 'p-301'").withColumns({"line_no": F.lit(9).cast("long"), "position": F.lit("Chairman")})
+    pub = Publication(spark, companies(spark), officers(spark).union(again).union(again.withColumn("line_no", F.lit(10).cast("long"))), relationships(spark))
+    rules = statement_rules(pub)
+    repeated = [(r["statement_id"], r["record_id"]) for r in rules.where("rule = 'duplicate_statement_id'").collect()]
+    ids = [(r["statement_id"], r["record_id"]) for r in pub.flat().where("record_id like '%07310042-rel-%p-301'").collect()]
+    assert len(ids) == 3 and sorted(repeated) == sorted(ids)
+    rules.explain()
+    assert "hashpartitioning(statement_id" not in capsys.readouterr().out
+
+
 def test_first_seen_does_not_depend_on_partitioning(spark):
     base = Publication(spark, companies(spark), officers(spark), relationships(spark))
     split = Publication(spark, companies(spark).repartition(5), officers(spark).repartition(3),
