@@ -35,6 +35,20 @@ def test_rows_that_only_share_their_line_number_stay_in_place(spark):
     assert len(got) == 4000 and all(r["task"] == r["company_number"] for r in got)
 
 
+def test_more_copies_than_a_join_broadcasts_move_no_other_row(spark):
+    task = F.spark_partition_id().cast("string")
+    rows = spark.range(0, 4000, 1, 4).select(F.lit("a.csv").alias("file_name"), F.col("id").alias("line_no"), task.alias("company_number"), F.lit("x").alias("name"))
+    copies = rows.where("line_no % 10 = 0")
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "100")
+    try:
+        got = source_rows(rows.union(copies), "companies").withColumn("task", task).collect()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert sorted(r["line_no"] for r in got) == list(range(4000))
+    assert sum(r["task"] != r["company_number"] for r in got if r["line_no"] % 10) < 10
+
+
 def test_profile_tells_latin_1_from_utf_8(spark, tmp_path):
     (tmp_path / "a.csv").write_bytes("name;town\nZoë;Århus\n".encode("latin-1"))
     (tmp_path / "b.csv").write_bytes("name,town\nZoë,�\n".encode())
