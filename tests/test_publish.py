@@ -181,3 +181,9 @@ def test_first_seen_does_not_depend_on_partitioning(spark):
     a = base.kept.select("record_id", F.col("details.name")).collect()
     b = split.kept.select("record_id", F.col("details.name")).collect()
     assert sorted(a) == sorted(b)
+
+
+def test_statements_are_not_shuffled_to_find_the_first(spark, capsys):
+    pub = Publication(spark, companies(spark), officers(spark), relationships(spark))
+    pub.kept.explain()
+    assert "Exchange hashpartitioning(record_id" not in capsys.readouterr().out
