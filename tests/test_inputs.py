@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ownership_spark.operators.ingest import source_rows
 from ownership_spark.operators.ordinal import ordinal_within
 from ownership_spark.sources.api_json import response_reasons
-from ownership_spark.sources.csv_files import profile_files
+from ownership_spark.sources.csv_files import profile_files, scan_csv
 
 
 def test_ranks_cover_every_row_of_many_tasks(spark):
@@ -49,6 +49,19 @@ def test_more_copies_than_a_join_broadcasts_move_no_other_row(spark):
     assert sum(r["task"] != r["company_number"] for r in got if r["line_no"] % 10) < 10
 
 
+def test_lines_are_numbered_without_moving_them(spark, tmp_path, capsys):
+    (tmp_path / "a.csv").write_text("name\nOne\nTwo\n")
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        rows = scan_csv(spark, str(tmp_path))
+        rows.explain()
+        assert [(r["line_no"], r["name"]) for r in rows.orderBy("line_no").collect()] == [(2, "One"), (3, "Two")]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert "SortMergeJoin" not in capsys.readouterr().out
+
+
 def test_profile_tells_latin_1_from_utf_8(spark, tmp_path):
     (tmp_path / "a.csv").write_bytes("name;town\nZoë;Århus\n".encode("latin-1"))
     (tmp_path / "b.csv").write_bytes("name,town\nZoë,�\n".encode())
