@@ -45,8 +45,7 @@ def publish_api_batch(
     comp, off = export_like(usable)
     pub = Publication(spark, companies=comp, officers=off, cfg=cfg, single_phase=True)
     ledger = _earlier(spark, paths["ledger"], batch_id, "record_id string")
-    kept = pub.kept.join(ledger.drop("batch_id"), "record_id", "left_anti")
-    stmts = kept.unionByName(pub.edges).select(*FLAT_COLUMNS, (F.col("record_type") != "relationship").alias("is_party"))
+    stmts = pub.kept_beyond(ledger).unionByName(pub.edges).select(*FLAT_COLUMNS, (F.col("record_type") != "relationship").alias("is_party"))
     _write(stmts, paths["statements"], batch_id)
     written = spark.read.schema(STATEMENT_SCHEMA).parquet(paths["statements"]).where(F.col("batch_id") == batch_id)
     _write(written.where("is_party").select("record_id").distinct(), paths["ledger"], batch_id)

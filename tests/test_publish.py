@@ -187,3 +187,12 @@ def test_statements_are_not_shuffled_to_find_the_first(spark, capsys):
     pub = Publication(spark, companies(spark), officers(spark), relationships(spark))
     pub.kept.explain()
     assert "Exchange hashpartitioning(record_id" not in capsys.readouterr().out
+
+
+def test_records_of_a_ledger_are_left_out_without_shuffling_statements(spark, capsys):
+    pub = Publication(spark, companies(spark), officers(spark), relationships(spark))
+    ids = sorted(r["record_id"] for r in pub.kept.collect())
+    rest = pub.kept_beyond(spark.createDataFrame([(ids[0],), (ids[2],)], "record_id string"))
+    assert sorted(r["record_id"] for r in rest.collect()) == [ids[1], *ids[3:]]
+    rest.explain()
+    assert "Exchange hashpartitioning(record_id" not in capsys.readouterr().out
